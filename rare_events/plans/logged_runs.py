@@ -633,13 +633,14 @@ def cv_results_table(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 BEST_TRIAL_SQL = f"""
-WITH cv AS ({CV_RESULTS_TABLE_SQL})
-SELECT search_id, arg_max(trial, (mean_test_score, -trial)) AS trial, max(mean_test_score) AS best_score,
-  arg_max({{'n_estimators': n_estimators, 'max_depth': max_depth, 'learning_rate': learning_rate,
-            'subsample': subsample, 'colsample_bytree': colsample_bytree, 'reg_lambda': reg_lambda,
-            'min_child_weight': min_child_weight}}, (mean_test_score, -trial)) AS params,
+WITH cv AS ({CV_RESULTS_TABLE_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY mean_test_score DESC NULLS LAST, trial) AS rn FROM cv)
+SELECT search_id, trial, mean_test_score AS best_score,
+  {{'n_estimators': n_estimators, 'max_depth': max_depth, 'learning_rate': learning_rate,
+    'subsample': subsample, 'colsample_bytree': colsample_bytree, 'reg_lambda': reg_lambda,
+    'min_child_weight': min_child_weight}} AS params,
   true AS smote_used_in_cv
-FROM cv GROUP BY search_id
+FROM r WHERE rn = 1
 """
 
 

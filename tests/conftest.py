@@ -69,7 +69,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -78,7 +78,10 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in row)
+    return tuple(
+        (x is None, str(type(x)), round(x, 6) if isinstance(x, float) else (x if not isinstance(x, tuple) else str(x)))
+        for x in row
+    )
 
 
 def rows_of_spark(df):
