@@ -13,8 +13,6 @@ tables; the tests compare both.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -444,25 +442,32 @@ def metric_comparison_long(spark: SparkSession, data_dir: str, seed: int = DEFAU
     return wide.orderBy("o").select("metric", F.col("baseline").cast("double"), F.col("hybrid").cast("double"))
 
 
-def metrics_summary(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Per model of one seed: five metrics, confusion matrix and classification report."""
-    chosen = _holdout_seed_runs(spark, data_dir, seed)
-    scores = distinct_scores(spark, data_dir).join(chosen.select("run_id"), on="run_id", how="left_semi")
-    evaluated = M.evaluate(scores).join(chosen, on="run_id", how="inner")
-    report = M.classification_report(evaluated.select("run_id", "tn", "fp", "fn", "tp"))
-    report_map = report.groupBy("run_id").agg(
+def metrics_summary_table(scores: DataFrame, keys=("run_id",)) -> DataFrame:
+    """Per key: five metrics, ``confusion_matrix`` [[tn, fp], [fn, tp]] and the classification report map."""
+    ks = list(keys)
+    evaluated = M.evaluate(scores, ks)
+    report = M.classification_report(evaluated.select(*ks, "tn", "fp", "fn", "tp"), ks)
+    report_map = report.groupBy(*ks).agg(
         F.map_from_entries(
             F.collect_list(F.struct("class", F.struct("precision", "recall", "f1", "support")))
         ).alias("classification_report")
     )
-    table = evaluated.join(report_map, on="run_id", how="left").select(
-        "model",
+    return evaluated.join(report_map, on=ks, how="left").select(
+        *ks,
         *METRICS,
         F.array(F.array("tn", "fp"), F.array("fn", "tp")).alias("confusion_matrix"),
         "classification_report",
-        _model_rank().alias("_order"),
     )
-    return table
+
+
+def metrics_summary(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per model of one seed: five metrics, confusion matrix and classification report."""
+    chosen = _holdout_seed_runs(spark, data_dir, seed)
+    scores = distinct_scores(spark, data_dir).join(chosen.select("run_id"), on="run_id", how="left_semi")
+    table = metrics_summary_table(scores).join(chosen, on="run_id", how="inner")
+    return table.select(
+        "model", *METRICS, "confusion_matrix", "classification_report", _model_rank().alias("_order")
+    )
 
 
 def metrics_summary_json(
@@ -733,6 +738,3 @@ def _model_rank_of(column: str) -> F.Column:
     order = F.create_map(*[x for i, m in enumerate(MODEL_ORDER) for x in (F.lit(m), F.lit(i))])
     return F.coalesce(order[F.col(column)], F.lit(len(MODEL_ORDER)))
 
-
-def params_json(row) -> str:
-    return json.dumps(row.asDict(recursive=True), sort_keys=True)
