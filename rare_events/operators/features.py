@@ -356,3 +356,21 @@ def fit_features(
     counts.unpersist()
     model.categorical = [CategoricalSpec(c, modes.get(c), sorted(vocab[c])) for c in categorical]
     return model
+
+
+def fit_array_scaler(df: DataFrame, column: str) -> tuple[list[float], list[float]]:
+    """Per-element mean and population deviation (1 where it is 0) of an array column."""
+    long = df.select(F.posexplode(F.col(column)).alias("i", "v"))
+    stats = {r["i"]: (r["m"], r["s"]) for r in long.groupBy("i").agg(F.avg("v").alias("m"), F.stddev_pop("v").alias("s")).collect()}
+    n = len(stats)
+    means = [float(stats[i][0]) for i in range(n)]
+    scales = [float(stats[i][1]) if stats[i][1] else 1.0 for i in range(n)]
+    return means, scales
+
+
+def scale_array(column: Column, means: list[float], scales: list[float]) -> Column:
+    """``(x - mean) / scale`` element by element, as a JVM expression."""
+    mu = F.array(*[F.lit(m) for m in means])
+    sd = F.array(*[F.lit(s) for s in scales])
+    centred = F.zip_with(column, mu, lambda a, b: a - b)
+    return F.zip_with(centred, sd, lambda a, b: a / b)

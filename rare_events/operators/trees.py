@@ -171,16 +171,18 @@ def node_table(spark: SparkSession, model, path: str) -> DataFrame:
     model.write().overwrite().save(path)
     data = spark.read.parquet(f"{path}/data")
     tree = F.col("treeID") if "treeID" in data.columns else F.lit(0)
+    # Ensembles nest each node in ``nodeData``; a single tree stores the fields at the top level.
+    n = "nodeData." if "nodeData" in data.columns else ""
     return data.select(
         tree.cast("int").alias("tree_id"),
-        F.col("nodeData.id").alias("node_id"),
-        F.col("nodeData.prediction").alias("value"),
-        F.get(F.col("nodeData.impurityStats"), 0).alias("cover"),
-        F.col("nodeData.gain").alias("gain"),
-        F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold"),
+        F.col(f"{n}id").alias("node_id"),
+        F.col(f"{n}prediction").alias("value"),
+        F.get(F.col(f"{n}impurityStats"), 0).alias("cover"),
+        F.col(f"{n}gain").alias("gain"),
+        F.col(f"{n}leftChild").alias("left"),
+        F.col(f"{n}rightChild").alias("right"),
+        F.col(f"{n}split.featureIndex").alias("feature"),
+        F.get(F.col(f"{n}split.leftCategoriesOrThreshold"), 0).alias("threshold"),
     )
 
 
