@@ -248,3 +248,45 @@ def pca_projection(spark: SparkSession, data_dir: str, config: RunConfig = DEFAU
         explain.project(F.col("features"), mean, comps[0]).alias("pc1"),
         explain.project(F.col("features"), mean, comps[1]).alias("pc2"),
     )
+
+
+def regularised_boosting_fit(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT,
+                             params=None) -> DataFrame:
+    """Test predictions of the second-order booster with leaf regularisation and minimum child weight."""
+    from rare_events.operators.boosting import SecondOrderParams, fit_second_order
+
+    run = training_run(spark, data_dir, config)
+    params = params or SecondOrderParams(seed=config.seed)
+    with run._lock:
+        key = ("regularised", params)
+        if key not in run._models:
+            neg, pos = classifiers.class_counts(run.train)
+            run._models[key] = fit_second_order(
+                run.train, "features", "label", classifiers.boosting_weight(neg, pos), params
+            )
+        model = run._models[key]
+    return model.predict(run.test, "features").select("txn_id", "predicted_probability", "predicted_label")
+
+
+SMOTE_COLUMNS = [f"V{i}" for i in range(1, 29)] + ["Amount"]
+
+
+def smote_oversample(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT, fold: int = 0) -> DataFrame:
+    """Fold ``fold``'s fitting rows as scaled V1..V28, Amount vectors, plus SMOTE rows up to class balance."""
+    from rare_events.operators import splitting
+    from rare_events.operators.features import fit_array_scaler, medians_frame, scale_array
+    from rare_events.operators.resample import smote
+
+    ship_package(spark)
+    train = P.split_rows(spark, data_dir, config).where(F.col("split") == "train")
+    folds = splitting.stratified_folds(train, "label", 3, config.seed)
+    fitting = folds.where(F.col("fold") != fold).persist(StorageLevel.MEMORY_AND_DISK)
+    medians = {r["column"]: r["median"] for r in medians_frame(fitting, SMOTE_COLUMNS).collect()}
+    filled = fitting.select(
+        "_rid", "txn_id", "label",
+        F.array(*[F.coalesce(F.col(c), F.lit(medians[c])) for c in SMOTE_COLUMNS]).alias("raw"),
+    )
+    means, scales = fit_array_scaler(filled, "raw")
+    scaled = filled.select("_rid", "txn_id", "label", scale_array(F.col("raw"), means, scales).alias("features"))
+    out = smote(scaled, "features", "label", "_rid", 5, config.seed, carry=("txn_id",))
+    return out.select("txn_id", "label", "synthetic", "features")
