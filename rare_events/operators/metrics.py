@@ -1,9 +1,11 @@
 """Evaluation of scored rows, grouped by any keys (run, model, seed, fold ...).
 
-All metrics come from two small count tables, so one scan serves them all:
+All metrics come from small count tables; :func:`evaluate` builds one table
+of counts per (key, score, label, prediction), partial-aggregated on the map
+side so a hot key costs one row per partition in the shuffle, and derives
+from it:
 
-* confusion counts per key (four ``count_if`` aggregates, partial-aggregated
-  on the map side, so a hot key costs one row per partition in the shuffle);
+* confusion counts per key;
 * positive/negative counts per key and distinct score.  Running sums over
   distinct scores (precision-recall curve, average precision, ROC-AUC) are
   computed inside order-preserving score buckets plus per-bucket offsets, so
@@ -251,8 +253,29 @@ def evaluate(
     predicted: str = "predicted_label",
     score: str = "predicted_probability",
 ) -> DataFrame:
-    """One row per key: sizes, confusion counts, precision, recall, F1, PR-AUC and ROC-AUC."""
+    """One row per key: sizes, confusion counts, precision, recall, F1, PR-AUC and ROC-AUC.
+
+    One count table per (key, score, label, prediction) - partial-aggregated
+    on the map side - feeds both the confusion counts and the per-score
+    counts, so the scored rows are scanned and shuffled once.
+    """
     ks = _keys(keys)
-    counts = with_precision_recall_f1(confusion_counts(scored, ks, label, predicted))
-    ranks = ranking_metrics(cumulative_counts(score_counts(scored, ks, label, score), ks), ks)
-    return counts.join(ranks, on=ks, how="left")
+    cells = scored.groupBy(
+        *ks, F.col(score).alias("score"), F.col(label).alias("_y"), F.col(predicted).alias("_p")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    y, p, n = F.col("_y"), F.col("_p"), F.col("_n")
+
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
+
+    counts = cells.groupBy(*ks).agg(
+        F.sum(n).cast("bigint").alias("rows"),
+        total(y == 1).alias("positives"),
+        total((y == 0) & (p == 0)).alias("tn"),
+        total((y == 0) & (p == 1)).alias("fp"),
+        total((y == 1) & (p == 0)).alias("fn"),
+        total((y == 1) & (p == 1)).alias("tp"),
+    )
+    per_score = cells.groupBy(*ks, "score").agg(total(y == 1).alias("pos"), total(y != 1).alias("neg"))
+    ranks = ranking_metrics(cumulative_counts(per_score, ks), ks)
+    return with_precision_recall_f1(counts).join(ranks, on=ks, how="left")
