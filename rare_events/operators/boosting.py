@@ -11,7 +11,7 @@ A row sample (seeded draw < ``subsample``) and a column sample
 ``min_child_weight`` of the hessian (``minWeightFractionPerNode``).  The
 leaves' exact ``G`` and ``H`` are then summed per leaf (``leafCol``) and the
 leaf value is ``-G / (H + reg_lambda) * learning_rate``.  One difference to
-the reference booster remains: ``reg_lambda`` does not enter the choice of
+exact second-order boosting remains: ``reg_lambda`` does not enter the choice of
 split, only the leaf values.
 
 Each round's tree is read back as a node table (its cover is ``H``, its
