@@ -9,7 +9,6 @@ A row sample (seeded draw < ``subsample``) and a column sample
 ``DecisionTreeRegressor`` is fitted to ``-g / h`` with instance weight ``h``
 - its splits maximise the second-order gain and no child may hold less than
 ``min_child_weight`` of the hessian (``minWeightFractionPerNode``).  The
-leaves' exact ``G`` and ``H`` are then summed per leaf (``leafCol``) and the
 leaf value is ``-G / (H + reg_lambda) * learning_rate``.  One difference to
 exact second-order boosting remains: ``reg_lambda`` does not enter the choice of
 split, only the leaf values.
