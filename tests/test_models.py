@@ -153,3 +153,18 @@ def test_second_order_booster_parameters_take_effect(spark, run):
     )
     changed = fit_second_order(train, "features", "label", None, SecondOrderParams(n_estimators=3, max_depth=3, reg_lambda=5.0))
     assert not np.allclose(changed.ensemble.margin_numpy(np.stack(x.toPandas().features.to_numpy())), ref)
+
+
+def test_multiseed_study_shape(spark, sf001):
+    from rare_events.plans.experiments import multiseed_variance_study
+
+    out = multiseed_variance_study(spark, sf001, seeds=(0, 42), boosting=BoostingParams(n_estimators=3),
+                                   output_dir=tempfile.mkdtemp())
+    rows = out.collect()
+    assert {(r["model"], r["seed"]) for r in rows} == {(m, s) for m in ("baseline", "ablation", "hybrid") for s in (0, 42)}
+    positives = {r["tp"] + r["fn"] for r in rows}
+    assert len(positives) == 1
+    for r in rows:
+        denom = 2 * r["tp"] + r["fp"] + r["fn"]
+        assert abs(r["f1"] - (2 * r["tp"] / denom if denom else 0.0)) < 1e-12
+        assert 0.0 <= r["pr_auc"] <= 1.0
