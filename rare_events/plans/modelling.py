@@ -105,7 +105,8 @@ def build_run(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT, b
     ship_package(spark)
     boosting = boosting or BoostingParams(seed=config.seed)
     if rows is None:
-        rows = P.labelled(spark, data_dir, config)
+        # Deduplicated once: the split's count jobs and both of its branches read these rows.
+        rows = P.labelled(spark, data_dir, config).persist(StorageLevel.MEMORY_AND_DISK)
     from rare_events.operators import splitting
 
     split = splitting.stratified_split(rows, "label", config.test_size, config.seed).persist(StorageLevel.MEMORY_AND_DISK)
