@@ -14,7 +14,7 @@ and text columns are read, so further columns never clash.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rare_events.llm.scratch import Scratch
@@ -56,11 +56,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "digests",
     )
     frequent = rows.freqItems(["digest"], heavy_share).select(F.explode("digest_freqItems").alias("digest"))
-    enough = rows.agg((F.count(F.lit(1)) * heavy_share).alias("enough"))
-    winners = scratch.keep(
-        _groups(rows.join(F.broadcast(frequent), "digest", "left_semi")).join(F.broadcast(enough), F.col("group_size") >= F.col("enough")).drop("enough"),
-        "winners",
-    )
+    candidates = rows.join(F.broadcast(frequent), "digest", "left_semi")
+    winners = scratch.keep(_groups(candidates).where(F.col("group_size") >= heavy_share * rows.count()), "winners")
     settled = rows.join(F.broadcast(winners), "digest")
     rest = rows.join(F.broadcast(winners), "digest", "left_anti")
     settled_rest = rest.join(_groups(rest), "digest")
@@ -72,14 +69,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without exact copies, all columns kept."""
     kept = exact_copies(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_sha"))
-    twin = F.row_number().over(_by("_kept_id", "_kept_sha"))
+    twin = F.row_number().over(Window.partitionBy("_kept_id", "_kept_sha").orderBy(F.lit(1)))
     joined = docs.withColumn("_sha", text_digest(F.col(text_col))).join(
         kept, F.col(id_col).eqNullSafe(F.col("_kept_id")) & (F.col("_sha") == F.col("_kept_sha"))
     )
     return joined.withColumn("_twin", twin).where("_twin = 1").select(*[F.col(f"`{c}`") for c in docs.columns])
-
-
-def _by(*columns: str):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(*columns).orderBy(F.lit(1))
