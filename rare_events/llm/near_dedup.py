@@ -14,8 +14,9 @@ The work is kept in proportion to the corpus:
 - a collection value that no other document has makes no table keys;
 - in each table bucket the members are first compared with one centre, the
   document that meets others most often, so a large group of copies costs as
-  many comparisons as it has members; only members that are still apart are
-  then compared with each other;
+  many comparisons as it has members;
+- members that are still apart then meet each other inside the join, which drops
+  a pair whose parity bitmaps prove it too different (see ``parities``);
 - every link is confirmed on the full shingle sets.
 
 Defined results: a text with fewer than five words is one shingle; without words
@@ -39,6 +40,7 @@ from rare_events.llm.scratch import Scratch
 from rare_events.workers import ship_package
 
 COLLECTIONS, HASHES = 24, 3
+PARITY_WORDS = 16
 _SEEDS = np.random.default_rng(20240229).integers(0, 2**64, (COLLECTIONS * HASHES, 2), np.uint64)
 
 def signatures(shingles: np.ndarray, ranges: np.ndarray) -> np.ndarray:
@@ -52,6 +54,23 @@ def signatures(shingles: np.ndarray, ranges: np.ndarray) -> np.ndarray:
         names[filled, column] = words.mix(names[filled, column] * np.uint64(31) + low + np.uint64(k))
     return names
 
+def parities(shingles: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """1024 bits per document: whether an odd number of its shingles fall in each of 1024 cells.
+
+    Two bitmaps differ only in cells that hold a shingle of one set and not of the
+    other, so the number of differing bits never exceeds the size of the sets'
+    symmetric difference.  That gives a sure upper limit on their similarity.
+    """
+    cells = 64 * PARITY_WORDS
+    owner = np.repeat(np.arange(len(ranges) - 1), np.diff(ranges))
+    counts = np.bincount(owner * cells + (shingles % np.uint64(cells)).astype(np.int64), minlength=(len(ranges) - 1) * cells)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def _lists(values: np.ndarray, width: int) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(values) // width + 1, dtype=np.int32) * width), pa.array(values))
+
+
 def _sketch(size: int):
     def run(batches):
         for part in words.slices(batches, "text", most_rows=1000):
@@ -63,8 +82,9 @@ def _sketch(size: int):
                 pa.array(np.diff(ranges).astype(np.int64)),
                 pa.array(words.segment_sums(marks, ranges).view(np.int64)),
                 pa.array(words.segment_sums(words.mix(marks), ranges).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(names) + 1, dtype=np.int32) * COLLECTIONS), pa.array(names.view(np.int64).ravel())),
-            ], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                _lists(names.view(np.int64).ravel(), COLLECTIONS),
+                _lists(parities(shingles, ranges), PARITY_WORDS),
+            ], ["doc_id", "n_shingles", "set_a", "set_b", "bands", "parity"])
     return run
 
 def _confirm(size: int, percent: int):
@@ -98,25 +118,25 @@ def near_copies(docs: DataFrame, words_per_shingle: int = 5, percent: int = 75,
     ship_package(spark)
     scratch = Scratch(spark, "near-dedup")
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sets = scratch.keep(source.mapInArrow(_sketch(words_per_shingle), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "sets")
+    sketch = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, parity array<long>"
+    sets = scratch.keep(source.mapInArrow(_sketch(words_per_shingle), sketch), "sets")
 
     same = ["n_shingles", "set_a", "set_b"]
     nodes = scratch.keep(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("node")), "nodes")
-    bands = sets.join(nodes.select(F.col("node").alias("doc_id"), *same), ["doc_id", *same]).dropDuplicates(["doc_id"])
-    cells = bands.select(F.col("doc_id").alias("node"), "n_shingles", F.posexplode("bands").alias("c", "v")).select("node", "n_shingles", F.xxhash64("c", "v").alias("cell"))
-    shared = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("cell")
-    met = cells.join(shared, "cell").groupBy("node", "n_shingles").agg(F.sort_array(F.collect_list("cell")).alias("cells")).where(F.size("cells") > 1)
+    own = sets.join(nodes.select(F.col("node").alias("doc_id"), *same), ["doc_id", *same]).withColumnRenamed("doc_id", "node")
+    cells = own.select("node", "n_shingles", F.posexplode("bands").alias("c", "v")).select("node", "n_shingles", F.xxhash64("c", "v").alias("cell")).distinct()
+    shared = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = cells.join(shared, "cell").groupBy("node", "n_shingles").agg(F.sort_array(F.collect_list("cell")).alias("cells"), F.sum("n").alias("meets"))
     tables = F.expr("flatten(transform(cells, (x, i) -> transform(slice(cells, i + 2, size(cells)), y -> xxhash64(x, y))))")
-    keys = met.select("node", "n_shingles", F.explode(tables).alias("key"))
-    crowded = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = keys.join(crowded, "key")
-    popular = members.groupBy("node").agg(F.sum("n").alias("meets"))
-    members = scratch.keep(members.join(popular, "node").select("key", "node", "n_shingles", "meets"), "members")
+    keys = met.where(F.size("cells") > 1).select("node", "n_shingles", "meets", F.explode(tables).alias("key"))
+    centres = keys.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.max_by("node", "meets").alias("centre"), F.max_by("n_shingles", "meets").alias("m_shingles")
+    ).where("n > 1")
+    members = scratch.keep(keys.join(centres, "key").select("key", "node", "n_shingles", "centre", "m_shingles"), "members")
 
     texts = scratch.keep(source.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
     alike = (100 * F.least("n_shingles", "m_shingles") >= percent * F.greatest("n_shingles", "m_shingles"))
-    centres = members.groupBy("key").agg(F.max_by("node", "meets").alias("centre"), F.max_by("n_shingles", "meets").alias("m_shingles"))
-    stars = members.join(centres, "key").where(F.col("node") != F.col("centre")).where(alike)
+    stars = members.where(F.col("node") != F.col("centre")).where(alike)
     stars = stars.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
     tried = scratch.keep(stars, "tried")
     links = scratch.keep(_linked(tried, texts, words_per_shingle, percent), "links")
@@ -124,10 +144,13 @@ def near_copies(docs: DataFrame, words_per_shingle: int = 5, percent: int = 75,
 
     grouped = members.join(groups, "node", "left").select("key", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     apart = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
-    open_members = scratch.keep(grouped.join(apart, "key"), "open")
-    other = open_members.select("key", F.col("node").alias("other"), F.col("n_shingles").alias("m_shingles"), F.col("component").alias("other_component"))
-    cross = open_members.join(other, (open_members["key"] == other["key"]) & (F.col("node") > F.col("other")) & (F.col("component") != F.col("other_component")) & alike)
-    cross = cross.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    parity = own.dropDuplicates(["node"]).select("node", "parity")
+    left = scratch.keep(grouped.join(apart, "key").join(parity, "node"), "open")
+    right = left.select("key", F.col("n_shingles").alias("m_shingles"), *[F.col(c).alias(f"m_{c}") for c in ("node", "component", "parity")])
+    differing = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("m_parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    near_enough = (100 + percent) * differing <= (100 - percent) * (F.col("n_shingles") + F.col("m_shingles"))
+    cross = left.join(right, (left["key"] == right["key"]) & (F.col("node") > F.col("m_node")) & (F.col("component") != F.col("m_component")) & alike & near_enough)
+    cross = cross.select(F.col("node").alias("a"), F.col("m_node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     more = scratch.keep(_linked(scratch.keep(cross, "cross"), texts, words_per_shingle, percent), "links")
     joined = more.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
     final = scratch.keep(connected_components(joined, scratch), "groups")
