@@ -1,13 +1,17 @@
 """Corpus jobs over a folder of Parquet tables, each with its production parameters.
 
 Every function takes ``(spark, data_dir)`` and covers the whole table it reads.
+Tokenizer files lie in the folder that the environment variable ``TOKENIZER_DIR``
+names on the driver; they reach the executors as broadcasts.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rare_events.llm import exact_dedup, mixing, near_dedup
+from rare_events.llm import exact_dedup, mixing, near_dedup, pieces, token_counts
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +31,17 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component of near copies: five-word shingles, similarity 0.75 or more."""
     return near_dedup.near_copies(_documents(spark, data_dir))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids and whether decoding gives the text again."""
+    return pieces.encode_texts(_documents(spark, data_dir), _tokenizer("piece_bpe_32k.model"))
+
+
+def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and whether it exceeds a context of 2048."""
+    return token_counts.count_tokens(_documents(spark, data_dir), _tokenizer("word_bpe_49k.json"))
