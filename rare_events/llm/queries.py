@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rare_events.llm import exact_dedup, mixing, near_dedup, pieces, token_counts
+from rare_events.llm import exact_dedup, fingerprints, mixing, near_dedup, pieces, quality, token_counts
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +45,13 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and whether it exceeds a context of 2048."""
     return token_counts.count_tokens(_documents(spark, data_dir), _tokenizer("word_bpe_49k.json"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learned from the labels outside the held-out fold."""
+    return quality.score_quality(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def fingerprint_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint against those of an edited copy and of the next document."""
+    return fingerprints.fingerprint_stability(_documents(spark, data_dir))

@@ -120,14 +120,16 @@ def runs(hashes: np.ndarray, ranges: np.ndarray, size: int, whole_if_short: bool
     return values, owners
 
 
-def distinct_runs(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct word runs of each text, A-Z lower-cased: their 54-bit names, sorted, and each text's range.
+def distinct_runs(column: pa.Array, size: int, letters: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct word runs of each text: their 54-bit names, sorted, and each text's range.
+
+    ``letters`` maps bytes before words are found; by default it lower-cases A-Z.
 
     At most 1024 texts go in one call, so that a text's number and a run's
     name share one sortable 64-bit value.
     """
     data, offsets = utf8(column)
-    data = LOWER[data]
+    data = letters[data]
     starts, ends, ranges = word_spans(data, offsets)
     values, owners = runs(span_hashes(data, starts, ends), ranges, size)
     keys = (owners.astype(np.uint64) << np.uint64(54)) | (values >> np.uint64(10))
