@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rare_events.llm import exact_dedup, fingerprints, mixing, near_dedup, pieces, quality, token_counts
+from rare_events.llm import exact_dedup, fingerprints, line_runs, mixing, near_dedup, pieces, quality, token_counts, toxicity
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +55,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint against those of an edited copy and of the next document."""
     return fingerprints.fingerprint_stability(_documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, learned from the labels outside the held-out fold."""
+    return toxicity.score_toxicity(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without later copies of line runs of 50 words or more, and the lines it lost."""
+    return line_runs.drop_repeated_lines(_documents(spark, data_dir))
