@@ -22,7 +22,7 @@ class RunConfig:
     contamination: float | str = "auto"
     forest_trees: int = 300
     forest_max_samples: int = 256
-    pca_sample_size: int = 5000
+    pca_sample_size: int | None = None
     shap_sample_size: int | None = None
     importance_top_k: int = 20
     amount_column: str = "Amount"

@@ -138,12 +138,14 @@ def fit_second_order(
             (-F.col("_g") / F.col("_h")).alias("_t"),
             array_to_vector(F.array(*[F.col("_x")[j] for j in cols])).alias("_xs"),
         )
-        fraction = min(params.min_child_weight / total_h, 0.4999) if total_h > 0 else 0.0
+        # with less than two minimum children's weight in all, the tree is a single leaf
+        splits = total_h > 2 * params.min_child_weight
+        fraction = params.min_child_weight / total_h if splits else 0.0
         tree = DecisionTreeRegressor(
             featuresCol="_xs",
             labelCol="_t",
             weightCol="_h",
-            maxDepth=params.max_depth,
+            maxDepth=params.max_depth if splits else 0,
             maxBins=params.max_bins,
             minInstancesPerNode=1,
             minWeightFractionPerNode=fraction,

@@ -144,7 +144,7 @@ def null_missing_markers(df: DataFrame, markers: list[str] | None = None) -> Dat
 
 def require_column(df: DataFrame, column: str) -> None:
     if column not in df.columns:
-        raise KeyError(f"Target column '{column}' was not found in the input table.")
+        raise KeyError(f"no column {column} to take labels from; the table has {', '.join(df.columns)}")
 
 
 def clean_input(df: DataFrame, target: str = "Class") -> DataFrame:
@@ -155,4 +155,5 @@ def clean_input(df: DataFrame, target: str = "Class") -> DataFrame:
 
 def load_transactions(spark: SparkSession, data_dir: str, target: str = "Class") -> DataFrame:
     """The raw labelled transactions with missing markers turned into NULL."""
+    require_column(spark.read.parquet(table_path(data_dir, "card_transactions")), target)  # the file's own columns
     return clean_input(read_table(spark, data_dir, "card_transactions"), target)
