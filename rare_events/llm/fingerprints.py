@@ -85,13 +85,8 @@ def with_neighbours(docs: DataFrame, buckets: int) -> DataFrame:
     first document of all.
     """
     limits = sorted(set(docs.approxQuantile("doc_id", [i / buckets for i in range(1, buckets)], 0.1 / buckets))) if buckets > 1 else []
-    place = F.lit(0)
-    step = 1 << max(len(limits).bit_length() - 1, 0)
-    bounds = F.array(*[F.lit(int(x)) for x in limits]) if limits else None
-    while limits and step:  # binary search for the number of limits at or below the id
-        ahead = place + step
-        place = F.when((ahead <= len(limits)) & (F.get(bounds, ahead - 1) <= F.col("doc_id")), ahead).otherwise(place)
-        step //= 2
+    bounds = F.array(*[F.lit(int(x)) for x in limits]).cast("array<long>")
+    place = F.size(F.filter(bounds, lambda limit: limit <= F.col("doc_id")))
     placed = docs.withColumn("bucket", place)
     firsts = sorted(tuple(r) for r in placed.groupBy("bucket").agg(F.min("doc_id")).collect())
     before = {doc: firsts[i - 1][0] for i, (_, doc) in enumerate(firsts)}
