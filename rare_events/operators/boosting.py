@@ -1,42 +1,49 @@
-"""Second-order boosted trees with leaf regularisation (Chen and Guestrin, 2016).
+"""Second-order boosted trees with regularised leaves (Chen and Guestrin, 2016).
 
-Each round, for the current margin ``m``::
+For the margin ``m`` of a row of weight ``w`` and label ``y``::
 
     p = sigmoid(m);  g = w (p - y);  h = max(w p (1 - p), 1e-16)
 
-A row sample (seeded draw < ``subsample``) and a column sample
-(``colsample_bytree`` of the features, seeded per round) are taken; an MLlib
-``DecisionTreeRegressor`` is fitted to ``-g / h`` with instance weight ``h``
-- its splits maximise the second-order gain and no child may hold less than
-``min_child_weight`` of the hessian (``minWeightFractionPerNode``).  The
-leaf value is ``-G / (H + reg_lambda) * learning_rate``.  One difference to
-exact second-order boosting remains: ``reg_lambda`` does not enter the choice of
-split, only the leaf values.
-
-Each round's tree is read back as a node table (its cover is ``H``, its
-leaf prediction ``-G / H``), so the regularised leaf value needs no extra
-pass.  The margin advances by a vectorised walk of that one tree and is
-checkpointed into the session's checkpoint folder every round: the plan
-never grows and a lost executor costs at most one round.
+A split maximises ``GL^2/(HL+lambda) + GR^2/(HR+lambda) - G^2/(H+lambda)`` among those that
+leave at least ``min_child_weight`` of ``h`` on both sides; a leaf is worth
+``-G / (H + lambda) * learning_rate``.
+
+Features are cut into at most 256 bins once, and rows are packed into binary
+blocks of one byte per value.  One pass over the blocks grows one level of
+*every* booster being fitted: each task sums gradient histograms for its rows, a
+shuffle brings the histograms of a (booster, feature) together, and only the
+best cut of each open node reaches the driver.  Several boosters therefore cost
+hardly more jobs than one.  A block carries the rows' margins as of its last
+write; trees grown since then are replayed, and every ``REPLAYED_TREES`` trees the
+blocks are written anew to the checkpoint folder, which also cuts their lineage.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
+import time
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rare_events.functions.hashing import unit_draw
-from rare_events.operators.trees import TreeEnsemble, ensemble_from_nodes, margin_column, node_table
+from rare_events.operators.trees import TreeEnsemble, margin_column
 from rare_events.session import checkpoint_dir
+from rare_events.workers import ship_package
 
 HESSIAN_FLOOR = 1e-16
-ROWS_PER_PARTITION = 100_000
+LEAST_GAIN = 1e-9
+BINS = 256
+REPLAYED_TREES = 16
+
+BLOCK_SCHEMA = "data int, bins binary, label binary, weight binary, key binary, margins binary"
+HISTOGRAM_SCHEMA = "fit int, feature int, nodes int, cells binary, g binary, h binary"
+CUT_SCHEMA = "fit int, feature int, node int, cut int, gain double, gl double, hl double, g double, h double"
+CUT_COLUMNS = [column.split()[0] for column in CUT_SCHEMA.split(", ")]
 
 
 @dataclass(frozen=True)
@@ -48,7 +55,6 @@ class SecondOrderParams:
     colsample_bytree: float = 0.9
     reg_lambda: float = 1.0
     min_child_weight: float = 1.0
-    max_bins: int = 256
     seed: int = 42
 
 
@@ -57,56 +63,332 @@ class SecondOrderModel:
     """The fitted rounds as one node-array ensemble; margin = sum of leaf values."""
 
     params: SecondOrderParams
-    ensemble: TreeEnsemble | None = None
+    ensemble: TreeEnsemble
+    fit_seconds: float = 0.0
 
     def margin_column(self, spark: SparkSession, features: Column) -> Column:
         return margin_column(spark, self.ensemble, features)
 
+    def probability_column(self, spark: SparkSession, features: Column) -> Column:
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin_column(spark, features)))
+
     def predict(self, df: DataFrame, features: str) -> DataFrame:
-        spark = df.sparkSession
-        m = self.margin_column(spark, F.col(features))
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
-        out = df.withColumn("predicted_probability", p)
+        out = df.withColumn("predicted_probability", self.probability_column(df.sparkSession, F.col(features)))
         return out.withColumn("predicted_label", (F.col("predicted_probability") > F.lit(0.5)).cast("int"))
 
 
-def _column_sample(d: int, fraction: float, seed: int, round_no: int) -> list[int]:
-    if fraction >= 1.0:
-        return list(range(d))
-    k = max(1, int(fraction * d))
-    rng = np.random.default_rng([int(seed) & 0xFFFFFFFF, 7919, int(round_no)])
-    return sorted(int(i) for i in rng.choice(d, size=k, replace=False))
+@dataclass
+class TrainingSet:
+    """Rows to fit on: a feature array, a 0/1 label, an optional weight and a key that seeds row draws."""
 
+    rows: DataFrame
+    features: str = "features"
+    label: str = "label"
+    weight: Column | None = None
+    key: str = "_rid"
 
-def _regularised_tree(rows, columns: list[int], params: SecondOrderParams, d: int) -> TreeEnsemble:
-    """One round's node arrays with leaf values ``-G / (H + lambda) * eta``.
 
-    The regression tree's leaf prediction is the ``h``-weighted mean of
-    ``-g / h``, i.e. ``-G / H``, and its cover is ``H``.
+class _Tree:
+    """A tree of full depth: the children of node ``i`` are ``2i + 1`` and ``2i + 2``.
+
+    A node without a split sends every row left, so a walk always takes ``depth`` steps.
     """
-    tree = ensemble_from_nodes(rows, [1.0], 1.0, d, feature_map={0: columns})
-    leaves = tree.feature < 0
-    shrink = np.divide(tree.cover, tree.cover + params.reg_lambda, out=np.zeros_like(tree.cover), where=tree.cover > 0)
-    tree.value = np.where(leaves, tree.value * shrink * params.learning_rate, 0.0)
-    return tree
 
+    def __init__(self, depth: int):
+        size = 2 ** (depth + 1) - 1
+        self.depth = depth
+        self.feature = np.zeros(size, np.int16)
+        self.cut = np.full(size, BINS - 1, np.uint8)
+        self.split = np.zeros(size, bool)
+        self.g, self.h, self.gain, self.value = (np.zeros(size) for _ in range(4))
+
+    def close(self, reg_lambda: float, learning_rate: float) -> None:
+        total = self.h + reg_lambda
+        self.value = np.divide(-self.g * learning_rate, total, out=np.zeros_like(total), where=total > 0)
+        for node in range(2**self.depth - 1):
+            if not self.split[node]:
+                self.value[2 * node + 1] = self.value[node]
+
+    def walk(self, bins: np.ndarray, steps: int) -> np.ndarray:
+        node = np.zeros(bins.shape[1], np.int64)
+        rows = np.arange(bins.shape[1])
+        for _ in range(steps):
+            node = 2 * node + 1 + (bins[self.feature[node], rows] > self.cut[node])
+        return node
+
+
+@dataclass
+class _Fit:
+    """A booster being grown; ``slot`` is its row in the margins of its set's blocks."""
+
+    number: int
+    data: int
+    slot: int
+    width: int
+    params: SecondOrderParams
+    tree: _Tree
+    level: int = 0
+    open: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
+    recent: list[_Tree] = field(default_factory=list)
+    grown: list[_Tree] = field(default_factory=list)
+    seconds: float = 0.0
+
+    @property
+    def done(self) -> bool:
+        return len(self.grown) >= self.params.n_estimators
+
+    def columns(self) -> np.ndarray:
+        """The features this round may split on."""
+        if self.params.colsample_bytree >= 1.0:
+            return np.arange(self.width)
+        take = max(1, int(self.params.colsample_bytree * self.width))
+        rng = np.random.default_rng([int(self.params.seed) & 0xFFFFFFFF, 7919, len(self.grown)])
+        return np.sort(rng.choice(self.width, size=take, replace=False))
+
+    def pass_state(self) -> "_Pass":
+        return _Pass(self.number, self.data, self.slot, self.recent, self.tree, self.level, self.open, self.columns(),
+                     len(self.grown), self.params)
+
+    def advance(self, cuts: pd.DataFrame) -> None:
+        """Split the open nodes by their best cuts and move on to the next level or tree."""
+        tree, opened = self.tree, []
+        best = cuts.sort_values(["node", "gain", "feature"], ascending=[True, False, True]).drop_duplicates("node")
+        for row in best.itertuples(index=False):
+            node = int(self.open[row.node])
+            tree.g[node], tree.h[node] = row.g, row.h
+            if row.gain <= LEAST_GAIN:
+                continue
+            tree.split[node], tree.feature[node], tree.cut[node], tree.gain[node] = True, row.feature, row.cut, row.gain
+            left, right = 2 * node + 1, 2 * node + 2
+            tree.g[left], tree.h[left] = row.gl, row.hl
+            tree.g[right], tree.h[right] = row.g - row.gl, row.h - row.hl
+            opened += [left, right]
+        self.level += 1
+        self.open = np.array(opened, np.int64)
+        if opened and self.level < self.params.max_depth:
+            return
+        tree.close(self.params.reg_lambda, self.params.learning_rate)
+        self.grown.append(tree)
+        self.recent.append(tree)
+        self.tree, self.level, self.open = _Tree(self.params.max_depth), 0, np.zeros(1, np.int64)
+
+
+@dataclass
+class _Pass:
+    """What a task needs to know of one booster to sum its next histograms."""
+
+    number: int
+    data: int
+    slot: int
+    recent: list[_Tree]
+    tree: _Tree
+    level: int
+    open: np.ndarray
+    columns: np.ndarray
+    round_no: int
+    params: SecondOrderParams
+
+
+class _Block:
+    """Views of one packed block: ``bins`` is features x rows, ``margins`` boosters x rows."""
+
+    def __init__(self, row):
+        self.data = int(row.data)
+        self.label = np.frombuffer(row.label, np.float64)
+        self.weight = np.frombuffer(row.weight, np.float64)
+        self.key = np.frombuffer(row.key, np.uint64)
+        n = len(self.label)
+        self.bins = np.frombuffer(row.bins, np.uint8).reshape(-1, n)
+        self.margins = np.frombuffer(row.margins, np.float64).reshape(-1, n)
+
+    def margin(self, slot: int, recent: list[_Tree]) -> np.ndarray:
+        margin = self.margins[slot].copy()
+        for tree in recent:
+            margin += tree.value[tree.walk(self.bins, tree.depth)]
+        return margin
 
-def _stack(trees: list[TreeEnsemble], d: int) -> TreeEnsemble:
-    width = max(t.feature.shape[1] for t in trees)
 
-    def pad(a, fill):
-        out = np.full((len(trees), width), fill, dtype=a[0].dtype)
-        for i, x in enumerate(a):
-            out[i, : x.shape[1]] = x[0]
-        return out
+def _draws(key: np.ndarray, seed: int, round_no: int) -> np.ndarray:
+    """A uniform draw in [0, 1) for every key, by the splitmix64 mixer."""
+    salt = np.random.SeedSequence([int(seed) & 0xFFFFFFFF, round_no]).generate_state(1, np.uint64)[0]
+    z = key + salt
+    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    z = z ^ (z >> np.uint64(31))
+    return (z >> np.uint64(11)).astype(np.float64) / 2.0**53
 
+
+def _bin_limits(rows: DataFrame, features: str) -> list[np.ndarray]:
+    """Up to 255 ascending limits for each feature, from approximate quantiles; bin ``b`` ends at limit ``b``."""
+    shares = [i / (BINS - 1) for i in range(BINS - 1)]
+    values = rows.select(F.posexplode(features).alias("i", "v"))
+    limits = values.groupBy("i").agg(F.percentile_approx("v", shares, 10_000).alias("limits")).collect()
+    return [np.unique(r["limits"]) for r in sorted(limits, key=lambda r: r["i"])]
+
+
+def _packed(data: int, source: TrainingSet, limits: list[np.ndarray], boosters: int) -> DataFrame:
+    """The rows of one training set as blocks, every margin 0."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            x = np.stack(batch["x"].to_numpy()).T
+            bins = np.stack([np.searchsorted(cuts, values) for cuts, values in zip(limits, x)]).astype(np.uint8)
+            yield pd.DataFrame({
+                "data": [data],
+                "bins": [bins.tobytes()],
+                "label": [batch["y"].to_numpy(np.float64).tobytes()],
+                "weight": [batch["w"].to_numpy(np.float64).tobytes()],
+                "key": [batch["k"].to_numpy(np.int64).tobytes()],
+                "margins": [np.zeros((boosters, len(batch))).tobytes()],
+            })
+
+    weight = source.weight if source.weight is not None else F.lit(1.0)
+    return source.rows.select(
+        F.col(source.features).alias("x"),
+        F.col(source.label).cast("double").alias("y"),
+        weight.cast("double").alias("w"),
+        F.xxhash64(source.key).alias("k"),
+    ).mapInPandas(pack, BLOCK_SCHEMA)
+
+
+def _histograms(passes: list[_Pass]):
+    """Sum each booster's gradients by (feature, open node, bin) over the blocks of a task."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        blocks = [_Block(row) for batch in batches for row in batch.itertuples(index=False)]
+        for fit in passes:
+            mine = [b for b in blocks if b.data == fit.data]
+            if not mine:
+                continue
+            nodes, width = len(fit.open), len(fit.columns)
+            place = np.full(len(fit.tree.feature), -1, np.int64)
+            place[fit.open] = np.arange(nodes)
+            sums = np.zeros((2, width * nodes * BINS))
+            offsets = (np.arange(width) * nodes * BINS)[:, None]
+            for block in mine:
+                node = place[fit.tree.walk(block.bins, fit.level)]
+                used = node >= 0
+                if fit.params.subsample < 1.0:
+                    used &= _draws(block.key, fit.params.seed, fit.round_no) < fit.params.subsample
+                p = 1.0 / (1.0 + np.exp(-block.margin(fit.slot, fit.recent)))
+                g = (block.weight * (p - block.label))[used]
+                h = np.maximum(block.weight * p * (1.0 - p), HESSIAN_FLOOR)[used]
+                cells = (offsets + node[used] * BINS + block.bins[fit.columns][:, used]).ravel()
+                sums[0] += np.bincount(cells, np.tile(g, width), sums.shape[1])
+                sums[1] += np.bincount(cells, np.tile(h, width), sums.shape[1])
+            out = []
+            for feature, (g, h) in zip(fit.columns, sums.reshape(2, width, -1).transpose(1, 0, 2)):
+                cells = np.flatnonzero(h)
+                out.append((fit.number, int(feature), nodes, cells.astype(np.int32).tobytes(), g[cells].tobytes(),
+                            h[cells].tobytes()))
+            yield pd.DataFrame(out, columns=["fit", "feature", "nodes", "cells", "g", "h"])
+
+    return run
+
+
+def _best_cuts(params: dict[int, SecondOrderParams]):
+    """The best cut of every open node on each (booster, feature) whose histograms a task receives."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                total = sums.setdefault((row.fit, row.feature), np.zeros((2, row.nodes * BINS)))
+                cells = np.frombuffer(row.cells, np.int32)
+                total[0, cells] += np.frombuffer(row.g)
+                total[1, cells] += np.frombuffer(row.h)
+        found = []
+        for (fit, feature), total in sums.items():
+            p = params[fit]
+            left = np.cumsum(total.reshape(2, -1, BINS), axis=2)
+            g, h = left[:, :, -1:]
+            gl, hl = left[:, :, :-1]
+            gr, hr = g - gl, h - hl
+            with np.errstate(divide="ignore", invalid="ignore"):
+                gain = gl**2 / (hl + p.reg_lambda) + gr**2 / (hr + p.reg_lambda) - g**2 / (h + p.reg_lambda)
+            least = max(p.min_child_weight, HESSIAN_FLOOR)
+            gain = np.where((hl >= least) & (hr >= least), gain, 0.0)
+            cut = gain.argmax(axis=1)
+            node = np.arange(len(cut))
+            fixed = np.full(len(cut), fit), np.full(len(cut), feature)
+            found.append((*fixed, node, cut, gain[node, cut], gl[node, cut], hl[node, cut], g[:, 0], h[:, 0]))
+        if found:
+            yield pd.DataFrame(dict(zip(CUT_COLUMNS, (np.concatenate(c) for c in zip(*found)))))
+
+    return run
+
+
+def _with_margins(passes: list[_Pass]):
+    """Blocks whose margins include every tree grown so far."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            written = []
+            for row in batch.itertuples(index=False):
+                block = _Block(row)
+                margins = block.margins.copy()
+                for fit in passes:
+                    if fit.data == block.data:
+                        margins[fit.slot] = block.margin(fit.slot, fit.recent)
+                written.append(margins.tobytes())
+            yield batch.assign(margins=written)
+
+    return run
+
+
+def _ensemble(fit: _Fit, limits: list[np.ndarray]) -> TreeEnsemble:
+    """The grown trees with thresholds in feature units."""
+    trees = fit.grown or [_Tree(0)]
+    split = np.stack([t.split for t in trees])
+    feature = np.where(split, np.stack([t.feature for t in trees]), -1).astype(np.int64)
+    threshold = np.zeros(split.shape)
+    for t, node in zip(*np.nonzero(split)):
+        threshold[t, node] = limits[feature[t, node]][trees[t].cut[node]]
+    child = np.broadcast_to(2 * np.arange(split.shape[1]) + 1, split.shape)
     return TreeEnsemble(
-        pad([t.feature for t in trees], -1), pad([t.threshold for t in trees], 0.0), pad([t.left for t in trees], -1),
-        pad([t.right for t in trees], -1), pad([t.value for t in trees], 0.0), pad([t.cover for t in trees], 0.0),
-        pad([t.gain for t in trees], 0.0), np.ones(len(trees)), 1.0, d,
+        feature, threshold, np.where(split, child, -1), np.where(split, child + 1, -1),
+        np.stack([t.value for t in trees]), np.stack([t.h for t in trees]), np.stack([t.gain for t in trees]),
+        np.ones(len(trees)), 1.0, len(limits),
     )
 
 
+def fit_boosters(sets: list[TrainingSet], fits: list[tuple[int, SecondOrderParams]]) -> list[SecondOrderModel]:
+    """Grow one booster for each ``(index into sets, parameters)``, all of them together."""
+    spark = sets[0].rows.sparkSession
+    ship_package(spark)
+    checkpoint_dir(spark)
+    started = time.monotonic()
+    limits = [_bin_limits(s.rows, s.features) for s in sets]
+    taken = [0] * len(sets)
+    growing = []
+    for number, (data, params) in enumerate(fits):
+        growing.append(_Fit(number, data, taken[data], len(limits[data]), params, _Tree(params.max_depth)))
+        taken[data] += 1
+    packed = [_packed(i, s, limits[i], taken[i]) for i, s in enumerate(sets)]
+    # Rebalancing gives the passes partitions of an even, sensible size, whatever the input's were.
+    blocks = reduce(DataFrame.unionByName, packed).hint("rebalance").checkpoint(eager=True)
+    blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    while active := [fit for fit in growing if not fit.done]:
+        passes = [fit.pass_state() for fit in active]
+        if any(len(fit.recent) >= REPLAYED_TREES for fit in active):
+            written = blocks.mapInPandas(_with_margins(passes), BLOCK_SCHEMA).checkpoint(eager=True)
+            blocks.unpersist()
+            blocks = written.persist(StorageLevel.MEMORY_AND_DISK)
+            for fit in active:
+                fit.recent = []
+            passes = [fit.pass_state() for fit in active]
+        histograms = blocks.mapInPandas(_histograms(passes), HISTOGRAM_SCHEMA).repartition("fit", "feature")
+        cuts = histograms.mapInPandas(_best_cuts({f.number: f.params for f in active}), CUT_SCHEMA).toArrow().to_pandas()
+        found = dict(list(cuts.groupby("fit")))
+        for fit in active:
+            fit.advance(found.get(fit.number, cuts.iloc[:0]))
+            fit.seconds = time.monotonic() - started
+    blocks.unpersist()
+    return [SecondOrderModel(fit.params, _ensemble(fit, limits[fit.data]), fit.seconds) for fit in growing]
+
+
 def fit_second_order(
     train: DataFrame,
     features: str = "features",
@@ -116,62 +398,4 @@ def fit_second_order(
     key: str = "_rid",
 ) -> SecondOrderModel:
     """Fit ``params.n_estimators`` regularised second-order rounds on ``train``."""
-    spark = train.sparkSession
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/boosting-{uuid.uuid4().hex[:12]}"
-    rows = train.count()
-    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // ROWS_PER_PARTITION))
-    state = train.select(
-        F.col(key).alias("_k"),
-        F.col(features).alias("_x"),
-        F.col(label).cast("double").alias("_y"),
-        (weight if weight is not None else F.lit(1.0)).cast("double").alias("_w"),
-        F.lit(0.0).alias("_m"),
-    ).repartition(parts, "_k").checkpoint(eager=True)
-    d = int(state.select(F.size("_x")).first()[0])
-    fitted: list[TreeEnsemble] = []
-    total_h = _sampled_hessian(state, params, 0)
-    for r in range(params.n_estimators):
-        grads = _with_gradients(state, params, r)
-        cols = _column_sample(d, params.colsample_bytree, params.seed, r)
-        sampled = grads.where(F.col("_s")).select(
-            "_h",
-            (-F.col("_g") / F.col("_h")).alias("_t"),
-            array_to_vector(F.array(*[F.col("_x")[j] for j in cols])).alias("_xs"),
-        )
-        # with less than two minimum children's weight in all, the tree is a single leaf
-        splits = total_h > 2 * params.min_child_weight
-        fraction = params.min_child_weight / total_h if splits else 0.0
-        tree = DecisionTreeRegressor(
-            featuresCol="_xs",
-            labelCol="_t",
-            weightCol="_h",
-            maxDepth=params.max_depth if splits else 0,
-            maxBins=params.max_bins,
-            minInstancesPerNode=1,
-            minWeightFractionPerNode=fraction,
-            seed=params.seed + r,
-        ).fit(sampled)
-        nodes = node_table(spark, tree, f"{folder}/tree-{r:05d}").collect()
-        step = _regularised_tree(nodes, cols, params, d)
-        fitted.append(step)
-        # Advance every row's margin by this round's tree, cut the lineage, and get the next hessian total.
-        advanced = state.withColumn("_m", F.col("_m") + margin_column(spark, step, F.col("_x")))
-        state = advanced.checkpoint(eager=True)
-        total_h = _sampled_hessian(state, params, r + 1)
-    return SecondOrderModel(params, _stack(fitted, d) if fitted else None)
-
-
-def _with_gradients(state: DataFrame, params: SecondOrderParams, round_no: int) -> DataFrame:
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_m")))
-    return state.withColumns(
-        {
-            "_g": F.col("_w") * (p - F.col("_y")),
-            "_h": F.greatest(F.col("_w") * p * (F.lit(1.0) - p), F.lit(HESSIAN_FLOOR)),
-            "_s": unit_draw(params.seed, "subsample", F.lit(round_no), F.col("_k")) < F.lit(params.subsample),
-        }
-    )
-
-
-def _sampled_hessian(state: DataFrame, params: SecondOrderParams, round_no: int) -> float:
-    grads = _with_gradients(state, params, round_no)
-    return float(grads.agg(F.sum(F.when(F.col("_s"), F.col("_h")))).first()[0] or 0.0)
+    return fit_boosters([TrainingSet(train, features, label, weight, key)], [(0, params)])[0]

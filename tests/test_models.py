@@ -5,13 +5,14 @@ from __future__ import annotations
 import itertools
 import math
 import tempfile
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rare_events.operators import anomaly, classifiers, explain, trees
-from rare_events.operators.boosting import SecondOrderParams, fit_second_order
+from rare_events.operators.boosting import SecondOrderParams, TrainingSet, fit_boosters, fit_second_order
 from rare_events.operators.chain import FittedChain
 from rare_events.operators.classifiers import BoostingParams
 from rare_events.operators.linear import fit_newton_logistic
@@ -144,21 +145,79 @@ def test_pca_matches_numpy(spark, run):
     assert np.allclose(comps, top, atol=1e-6)
 
 
-def test_second_order_booster_parameters_take_effect(spark, run):
-    train = run.train
-    base = SecondOrderParams(n_estimators=3, max_depth=3)
-    x = run.test.select("features").limit(30)
-    ref = fit_second_order(train, "features", "label", None, base).ensemble.margin_numpy(
-        np.stack(x.toPandas().features.to_numpy())
-    )
-    changed = fit_second_order(train, "features", "label", None, SecondOrderParams(n_estimators=3, max_depth=3, reg_lambda=5.0))
-    assert not np.allclose(changed.ensemble.margin_numpy(np.stack(x.toPandas().features.to_numpy())), ref)
+def test_every_booster_parameter_changes_the_scores(spark, run):
+    base = SecondOrderParams(n_estimators=4, max_depth=3)
+    changes = {"n_estimators": 5, "max_depth": 2, "learning_rate": 0.2, "subsample": 0.5, "colsample_bytree": 0.3,
+               "reg_lambda": 9.0, "min_child_weight": 12.0}
+    fits = [base, *(replace(base, **{name: value}) for name, value in changes.items())]
+    models = fit_boosters([TrainingSet(run.train)], [(0, params) for params in fits])
+    x = np.stack(run.train.select("features").toPandas().features.to_numpy())
+    margins = [model.ensemble.margin_numpy(x) for model in models]
+    for name, changed in zip(changes, margins[1:]):
+        assert not np.allclose(changed, margins[0]), name
+    for model in models:
+        trees_ = model.ensemble
+        reached = np.zeros(trees_.feature.shape, bool)
+        for t, node in zip(*np.nonzero(trees_.feature >= 0)):
+            reached[t, [trees_.left[t, node], trees_.right[t, node]]] = True
+        assert (trees_.cover[reached] >= model.params.min_child_weight - 1e-9).all()
+
+
+def _best_tree_margin(x, g, h, depth, params):
+    """One tree grown by trying every cut of every feature."""
+    def leaf():
+        return np.full(len(g), -g.sum() / (h.sum() + params.reg_lambda) * params.learning_rate)
+
+    def worth(rows):
+        return g[rows].sum() ** 2 / (h[rows].sum() + params.reg_lambda)
+
+    best, where = 1e-9, None
+    for j in range(x.shape[1] if depth else 0):
+        for cut in np.unique(x[:, j])[:-1]:
+            left = x[:, j] <= cut
+            if min(h[left].sum(), h[~left].sum()) < params.min_child_weight:
+                continue
+            gain = worth(left) + worth(~left) - worth(slice(None))
+            if gain > best + 1e-12:
+                best, where = gain, left
+    if where is None:
+        return leaf()
+    out = np.empty(len(g))
+    for rows in (where, ~where):
+        out[rows] = _best_tree_margin(x[rows], g[rows], h[rows], depth - 1, params)
+    return out
+
+
+def test_booster_equals_brute_force(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(150, 4))
+    x[:, 3] = x[:, 3] > 1.5
+    y = (x[:, 0] * x[:, 1] + x[:, 3] > 0.4).astype(int)
+    rows = spark.createDataFrame([(i, x[i].tolist(), int(y[i])) for i in range(150)], "_rid int, features array<double>, label int")
+    # More trees than a block leaves to replay, so that its margins are written anew on the way.
+    params = SecondOrderParams(n_estimators=18, max_depth=2, learning_rate=0.3, subsample=1.0, colsample_bytree=1.0)
+    got = fit_second_order(rows.repartition(3), params=params, weight=F.col("label") + 1).ensemble.margin_numpy(x)
+    margin = np.zeros(150)
+    for _ in range(params.n_estimators):
+        p = 1 / (1 + np.exp(-margin))
+        margin += _best_tree_margin(x, (y + 1) * (p - y), (y + 1) * p * (1 - p), 2, params)
+    assert np.allclose(got, margin, atol=1e-8)
+
+
+def test_search_scores_every_setting(spark, run):
+    from rare_events.plans.tuning import sample_settings, search, summarise
+
+    settings = [{**s, "n_estimators": 3} for s in sample_settings(2)]
+    table = summarise(search(run.train, settings, 2), 2).collect()
+    assert sorted(r["trial"] for r in table) == [0, 1]
+    for r in table:
+        assert 0 <= r["mean_test_score"] <= 1 and 0 < r["mean_train_score"] <= 1 and r["rank_test_score"] in (1, 2)
 
 
 def test_multiseed_study_shape(spark, sf001):
     from rare_events.plans.experiments import multiseed_variance_study
 
-    out = multiseed_variance_study(spark, sf001, seeds=(0, 42), boosting=BoostingParams(n_estimators=3),
+    out = multiseed_variance_study(spark, sf001, seeds=(0, 42), boosting=SecondOrderParams(n_estimators=3),
                                    output_dir=tempfile.mkdtemp())
     rows = out.collect()
     assert {(r["model"], r["seed"]) for r in rows} == {(m, s) for m in ("baseline", "ablation", "hybrid") for s in (0, 42)}
