@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rare_events.functions.hashing import unit_draw
+from rare_events.operators.quantiles import exact_quantile
 from rare_events.operators.splitting import capped_sample
 
 EULER_GAMMA = 0.5772156649
@@ -238,14 +239,6 @@ class IsolationForestModel:
         return score(features)
 
 
-def flag_column(score: Column, contamination: float | str = "auto", threshold: float | None = None) -> Column:
-    """1 for outliers: score > 0.5 (``"auto"``) or above a fitted train quantile."""
-    cut = 0.5 if contamination == "auto" else threshold
-    if cut is None:
-        raise ValueError("a numeric contamination needs the fitted train-quantile threshold")
-    return (score > F.lit(float(cut))).cast("int")
-
-
 def score_threshold(scored_train: DataFrame, contamination: float | str, score: str = "anomaly_score") -> float | None:
     """The flag threshold: 0.5 for ``"auto"``, else the train ``1 - q`` quantile (linear interpolation)."""
     if contamination == "auto":
@@ -253,4 +246,4 @@ def score_threshold(scored_train: DataFrame, contamination: float | str, score:
     q = float(contamination)
     if not 0 < q <= 0.5:
         raise ValueError("contamination must be 'auto' or lie in (0, 0.5]")
-    return float(scored_train.agg(F.percentile(F.col(score), F.lit(1.0 - q))).first()[0])
+    return float(exact_quantile(scored_train, [], F.col(score), 1.0 - q).first()[0])

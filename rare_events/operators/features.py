@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from rare_events.functions.columns import hour_of_day, log1p_amount
 from rare_events.operators.cleaning import role_of
+from rare_events.operators.quantiles import exact_quantile
 
 ENGINEERED_AMOUNT = ["amount_log", "amount_to_median"]
 ENGINEERED_TIME = ["hour", "amount_hour_mean", "amount_to_hour_mean"]
@@ -78,7 +79,9 @@ class AmountTimeStats:
 def amount_stats_frame(train: DataFrame, amount: str = "Amount") -> DataFrame:
     """One row: ``amount_median`` (1.0 if all NULL), ``amount_mean`` (0.0 if all NULL), ``median_divisor``."""
     a = F.col(amount)
-    stats = train.agg(F.median(a).alias("m"), F.avg(a).alias("mu"))
+    middle = exact_quantile(train, [], a, 0.5)
+    # Both sides are single rows; the left join keeps the means of a column without values.
+    stats = train.agg(F.avg(a).alias("mu")).join(F.broadcast(middle.withColumnRenamed("quantile", "m")), F.lit(True), "left")
     median = F.coalesce(F.col("m"), F.lit(1.0))
     return stats.select(
         median.alias("amount_median"),
@@ -149,22 +152,22 @@ def numeric_value(df: DataFrame, name: str) -> Column:
 def medians_frame(train: DataFrame, columns: list[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """``column, median`` of the non-null values of each column (NULL when it has none).
 
-    ``exact`` uses ``median`` (the mean of the two middle values for an even
-    count); otherwise ``percentile_approx`` with rank error ``n / accuracy``,
-    which always returns a value of the column.
+    ``exact`` takes the mean of the two middle values for an even count;
+    otherwise ``percentile_approx`` with rank error ``n / accuracy``, which
+    always returns a value of the column.
     """
     if exact:
-        aggs = [F.median(numeric_value(train, c)).alias(c) for c in columns]
-    else:
-        aggs = [F.percentile_approx(numeric_value(train, c), 0.5, accuracy).alias(c) for c in columns]
-    wide = train.agg(*aggs)
-    return _unpivot_single_row(wide, columns, "median")
+        names = train.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+        middles = exact_quantile(_by_column(train, columns), ["column"], F.col("value"), 0.5, few_keys=True)
+        return names.join(middles, "column", "left").withColumnRenamed("quantile", "median")
+    aggs = [F.percentile_approx(numeric_value(train, c), 0.5, accuracy).alias(c) for c in columns]
+    return _by_column(train.agg(*aggs), columns).withColumnRenamed("value", "median")
 
 
-def _unpivot_single_row(wide: DataFrame, columns: list[str], value: str) -> DataFrame:
-    return wide.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias(value)) for c in columns]))
-    )
+def _by_column(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``column, value``: one row for each row and numeric column."""
+    pairs = [F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns]
+    return df.select(F.inline(F.array(*pairs)))
 
 
 def scaler_frame(train: DataFrame, medians: dict[str, float]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rare_events.functions.columns import safe_ratio
 
-SCORE_BUCKETS = 1024
+MAX_LOG_ODDS, BUCKETS_PER_UNIT = 40.0, 256  # scores are bucketed by log odds in [-40, 40]
 SWEEP_STEPS = 20  # thresholds i / 20 for i = 1 .. 19
 
 
@@ -101,17 +101,24 @@ def score_counts(
     )
 
 
-def cumulative_counts(counts: DataFrame, keys=("run_id",), buckets: int = SCORE_BUCKETS) -> DataFrame:
+def score_bucket(score: Column) -> Column:
+    """Bucket of a probability by its log odds; never falls as the score rises (NULL is lowest)."""
+    odds = F.ln(F.try_divide(score, 1 - score))
+    inner = F.floor(F.least(F.greatest(odds, F.lit(-MAX_LOG_ODDS)), F.lit(MAX_LOG_ODDS)) * BUCKETS_PER_UNIT)
+    edge = int(MAX_LOG_ODDS * BUCKETS_PER_UNIT) + 1
+    return F.when(score.isNull() | (score <= 0), -edge).when(score >= 1, edge).otherwise(inner).cast("int")
+
+
+def cumulative_counts(counts: DataFrame, keys=("run_id",)) -> DataFrame:
     """Add ``tp, fp`` = positives and negatives scored at or above each distinct score.
 
-    Scores are cut into ``buckets`` order-preserving buckets.  Per-bucket
-    totals (at most keys x buckets rows) give each bucket's offset, and the
-    running sum inside a bucket is a window partitioned by (keys, bucket).
-    Also adds the key totals ``P`` and ``N``.
+    Scores are cut into order-preserving buckets of equal log odds, which spread the
+    crowded scores near 0 and 1 that models of rare events give.  Per-bucket totals
+    give each bucket's offset, and the running sum inside a bucket is a window
+    partitioned by (keys, bucket).  Also adds the key totals ``P`` and ``N``.
     """
     ks = _keys(keys)
-    bucket = F.least(F.greatest(F.floor(F.col("score") * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    with_bucket = counts.withColumn("bucket", bucket)
+    with_bucket = counts.withColumn("bucket", score_bucket(F.col("score")))
     totals = with_bucket.groupBy(*ks, "bucket").agg(F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"))
     higher = Window.partitionBy(*ks).orderBy(F.col("bucket").desc()).rowsBetween(
         Window.unboundedPreceding, -1

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rare_events.functions.columns import outcome_long, outcome_short
 from rare_events.operators import metrics as M
+from rare_events.operators.quantiles import exact_quantile
 from rare_events.session import new_output_dir
 from rare_events.sources.sinks import write_json_document, write_table
 from rare_events.sources.tables import PARAMS_TYPE, read_table
@@ -503,7 +504,7 @@ def export_run_predictions(spark: SparkSession, data_dir: str, output_dir: str |
     )
     out = output_dir or new_output_dir(spark, "predictions")
     (
-        table.repartition("run_id")
+        table.hint("rebalance", "run_id")  # splits a run that is too large for one writer
         .sortWithinPartitions("run_id", "score_id")
         .write.mode("overwrite")
         .partitionBy("run_id")
@@ -525,16 +526,14 @@ FROM s JOIN q USING (run_id) WHERE s.side = 'test'
 def flag_by_train_quantile(scores: DataFrame, contamination: float, keys=("run_id",)) -> DataFrame:
     """Flag test scores above the ``1 - contamination`` quantile of the key's train scores.
 
-    The quantile interpolates linearly between sorted values (exact ``percentile``).
+    The quantile interpolates linearly between sorted values.
     """
     if not 0 < contamination <= 0.5:
         raise ValueError("contamination must lie in (0, 0.5]")
     ks = list(keys)
-    thresholds = (
-        scores.where(F.col("side") == "train")
-        .groupBy(*ks)
-        .agg(F.percentile(F.col("anomaly_score"), F.lit(1.0 - contamination)).alias("threshold"))
-    )
+    train = scores.where(F.col("side") == "train")
+    thresholds = exact_quantile(train, ks, F.col("anomaly_score"), 1.0 - contamination)
+    thresholds = thresholds.withColumnRenamed("quantile", "threshold")
     test = scores.where(F.col("side") == "test")
     flagged = test.join(thresholds, on=ks, how="inner")
     return flagged.withColumn("anomaly_flag", (F.col("anomaly_score") > F.col("threshold")).cast("int"))

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from rare_events.config import RunConfig
 from rare_events.functions.columns import clean_feature_name
-from rare_events.operators import anomaly, classifiers, explain, features, trees
+from rare_events.operators import anomaly, classifiers, explain, features, splitting, trees
 from rare_events.operators.chain import FittedChain
 from rare_events.operators.classifiers import BoostingParams, ForestParams
 from rare_events.operators.linear import fit_newton_logistic
 from rare_events.plans import preparation as P
-from rare_events.session import checkpoint_dir, new_output_dir
+from rare_events.session import checkpoint_dir, new_output_dir, stored
 from rare_events.sources.sinks import write_table
+from rare_events.sources.tables import table_version
 from rare_events.workers import ship_package
 
 DEFAULT = RunConfig()
@@ -105,11 +106,9 @@ def build_run(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT, b
     ship_package(spark)
     boosting = boosting or BoostingParams(seed=config.seed)
     if rows is None:
-        # Deduplicated once: the split's count jobs and both of its branches read these rows.
-        rows = P.labelled(spark, data_dir, config).persist(StorageLevel.MEMORY_AND_DISK)
-    from rare_events.operators import splitting
-
-    split = splitting.stratified_split(rows, "label", config.test_size, config.seed).persist(StorageLevel.MEMORY_AND_DISK)
+        split = P.split_rows(spark, data_dir, config)
+    else:
+        split = stored(spark, splitting.stratified_split(rows, "label", config.test_size, config.seed), "split")
     train = split.where(F.col("split") == "train")
     feats = features.fit_features(train, config.feature_drop, config.amount_column, config.time_column)
     processed_train = feats.transform(train)
@@ -127,16 +126,30 @@ def build_run(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT, b
 
 def training_run(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT,
                  boosting: BoostingParams | None = None) -> TrainingRun:
-    """The shared run of this session, folder and configuration (built on first use)."""
+    """The shared run of this session, folder and configuration.
+
+    Built on first use, and again when the transactions have changed since.
+    """
     key = (spark.sparkContext.applicationId, data_dir, repr(config), repr(boosting))
+    version = table_version(spark, data_dir, "card_transactions")
     with _LOCK:
-        run = _RUNS.get(key)
-        if run is None:
+        built, run = _RUNS.get(key, (None, None))
+        if built != version:
+            if run is not None:
+                run.prepared.unpersist()
             run = build_run(spark, data_dir, config, boosting)
-            _RUNS[key] = run
+            _RUNS[key] = (version, run)
     return run
 
 
+def release_runs() -> None:
+    """Forget all shared runs and free the rows they hold."""
+    with _LOCK:
+        for _, run in _RUNS.values():
+            run.prepared.unpersist()
+        _RUNS.clear()
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -149,7 +162,7 @@ def anomaly_scores(spark: SparkSession, data_dir: str, config: RunConfig = DEFAU
 def logistic_baseline_fit(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
     """Coefficients of the balanced logistic regression fitted on all deduplicated rows."""
     ship_package(spark)
-    rows = P.labelled(spark, data_dir, config)
+    rows = stored(spark, P.labelled(spark, data_dir, config), "labelled")
     feats = features.fit_features(rows, config.feature_drop, config.amount_column, config.time_column)
     data = feats.transform(rows).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     neg, pos = classifiers.class_counts(data)
@@ -231,16 +244,20 @@ def permutation_importance(spark: SparkSession, data_dir: str, config: RunConfig
     def score(df: DataFrame) -> DataFrame:
         return classifiers.predict(model, df, "hybrid_features")
 
-    imp = explain.permutation_importance(rows, score, "hybrid_features", len(names), repeats, config.seed)
+    used = [i for i, gain in enumerate(model.featureImportances.toArray()) if gain > 0]
+    imp = explain.permutation_importance(rows, score, "hybrid_features", used, repeats, config.seed)
     lookup = spark.createDataFrame(list(enumerate(names)), "feature_index int, feature string")
-    out = imp.join(F.broadcast(lookup), "feature_index").select("feature", "importance_mean", "importance_std")
+    # One row per feature on both sides; a feature that the model never reads has no effect.
+    out = F.broadcast(lookup).join(imp, "feature_index", "left").select(
+        "feature", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("importance_mean", "importance_std")]
+    )
     return out.orderBy(F.col("importance_mean").desc(), "feature")
 
 
 def pca_projection(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
     """Every deduplicated row projected on the two leading principal components of the processed rows."""
     ship_package(spark)
-    rows = P.labelled(spark, data_dir, config)
+    rows = stored(spark, P.labelled(spark, data_dir, config), "labelled")
     feats = features.fit_features(rows, config.feature_drop, config.amount_column, config.time_column)
     data = feats.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
     mean, comps, _ = explain.fit_pca(data, "features", 2)
@@ -274,7 +291,6 @@ SMOTE_COLUMNS = [f"V{i}" for i in range(1, 29)] + ["Amount"]
 
 def smote_oversample(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT, fold: int = 0) -> DataFrame:
     """Fold ``fold``'s fitting rows as scaled V1..V28, Amount vectors, plus SMOTE rows up to class balance."""
-    from rare_events.operators import splitting
     from rare_events.operators.features import fit_array_scaler, medians_frame, scale_array
     from rare_events.operators.resample import smote
 

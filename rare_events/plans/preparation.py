@@ -10,13 +10,14 @@ builds the feature vector for both parts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rare_events.config import RunConfig
-from rare_events.functions.labels import label_expr
+from rare_events.functions.labels import with_label
 from rare_events.operators import cleaning, features, splitting
-from rare_events.session import new_output_dir
+from rare_events.session import new_output_dir, stored
 from rare_events.sources.sinks import write_json_document
 from rare_events.sources.tables import V_COLUMNS, load_transactions as _load
 
@@ -36,14 +37,15 @@ def deduplicated(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT
 def labelled(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
     """Deduplicated rows with ``label`` and the content key ``_rid``."""
     rows = deduplicated(spark, data_dir, config)
-    keyed = cleaning.with_row_key(rows)
-    return keyed.withColumn("label", label_expr(keyed, config.target))
+    return with_label(cleaning.with_row_key(rows), config.target)
 
 
 def split_rows(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
-    """Labelled rows with the seeded stratified ``split``."""
-    rows = labelled(spark, data_dir, config)
-    return splitting.stratified_split(rows, "label", config.test_size, config.seed)
+    """Labelled rows with the seeded stratified ``split``, stored for the passes that follow."""
+    rows = labelled(spark, data_dir, config).persist(StorageLevel.MEMORY_AND_DISK)
+    split = stored(spark, splitting.stratified_split(rows, "label", config.test_size, config.seed), "split")
+    rows.unpersist()
+    return split
 
 
 def feature_drop(config: RunConfig) -> tuple[str, ...]:
@@ -79,7 +81,7 @@ _LABEL_CASE = r"""CASE
 
 
 def load_transactions(spark: SparkSession, data_dir: str, target: str = "Class") -> DataFrame:
-    """Raw transactions with the declared schema; NaN and missing-marker text become NULL."""
+    """Raw transactions with the file's own columns; NaN and missing-marker text become NULL."""
     return _load(spark, data_dir, target)
 
 
@@ -89,7 +91,7 @@ COERCE_FRAUD_LABEL_SQL = f"SELECT txn_id, {_LABEL_CASE}::INTEGER AS label FROM (
 def coerce_fraud_label(spark: SparkSession, data_dir: str, target: str = "Class") -> DataFrame:
     """``txn_id, label`` for every input row; the job fails on an unmapped or NULL label."""
     rows = _load(spark, data_dir, target)
-    return rows.select("txn_id", label_expr(rows, target).alias("label"))
+    return with_label(rows, target).select("txn_id", "label")
 
 
 def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +243,7 @@ FROM d
 
 def amount_train_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and mean of Amount over the training rows (here: all deduplicated rows)."""
-    return features.amount_stats_frame(deduplicated(spark, data_dir))
+    return features.amount_stats_frame(stored(spark, deduplicated(spark, data_dir).select("Amount"), "amounts"))
 
 
 HOUR_MEAN_AMOUNT_SQL = f"""
@@ -266,7 +268,7 @@ def amount_time_features(spark: SparkSession, data_dir: str, config: RunConfig =
 
 def _all_rows_features(spark: SparkSession, data_dir: str, drop=REPORT_DROP) -> tuple[DataFrame, list[str], list[str]]:
     """Deduplicated rows with engineered columns fitted on all of them, and the column roles."""
-    rows = deduplicated(spark, data_dir)
+    rows = stored(spark, deduplicated(spark, data_dir), "distinct")
     stats = features.fit_amount_time(rows)
     eng = rows.withColumns(features.amount_time_exprs(stats))
     roles = features.feature_roles(rows.schema, ["Class", *drop])

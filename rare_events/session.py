@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "rare_events.output.dir"
 
@@ -84,3 +84,14 @@ def output_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` (never reused, never cleared)."""
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex[:12]}"
+
+
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table under the checkpoint folder and read back.
+
+    For rows that several passes read: they are computed once, each pass reads only
+    its columns, and a lost executor takes nothing with it.
+    """
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

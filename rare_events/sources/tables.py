@@ -1,13 +1,13 @@
-"""Declared schemas of the input tables and their readers.
+"""Readers of the input tables.
 
-Every job reads its tables through :func:`read_table`, so the schema is
-declared instead of inferred and the scan only carries the columns a plan
-needs (Catalyst prunes the declared schema down to the ``ReadSchema``).
+Tables of logged runs have a declared schema.  Transactions keep the columns and
+types of their own file, whatever these are; :func:`import_csv` turns a headed CSV
+file into such a table once, so that later jobs read only the columns they need.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,7 +91,6 @@ SHAP_VALUES_SCHEMA = T.StructType(
 )
 
 SCHEMAS: dict[str, T.StructType] = {
-    "card_transactions": TRANSACTIONS_SCHEMA,
     "model_runs": MODEL_RUNS_SCHEMA,
     "model_scores": MODEL_SCORES_SCHEMA,
     "feature_importances": FEATURE_IMPORTANCES_SCHEMA,
@@ -110,13 +109,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of ``data_dir`` with its declared schema."""
+    """Read one Parquet table of ``data_dir``, with its declared schema if it has one."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Row count and last change of a table's files: differs once the table has been rewritten."""
+    files = spark.read.parquet(table_path(data_dir, name)).select("_metadata.file_modification_time")
+    return tuple(files.agg(F.count(F.lit(1)), F.max("file_modification_time")).first())
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn floating NaN into NULL, the one missing marker of the jobs."""
     exprs = []
@@ -153,7 +158,40 @@ def clean_input(df: DataFrame, target: str = "Class") -> DataFrame:
     return null_missing_markers(nan_to_null(df))
 
 
+def _text_type(c: Column) -> Column:
+    """The narrowest type name that every non-null text of the column fits."""
+    def all_fit(fits: Column) -> Column:
+        return F.count_if(c.isNotNull() & ~fits) == 0
+
+    return (
+        F.when(F.count(c) == 0, "string")
+        .when(all_fit(F.lower(c).isin("true", "false")), "boolean")
+        .when(all_fit(c.try_cast("bigint").isNotNull()), "bigint")
+        .when(all_fit(c.try_cast("double").isNotNull()), "double")
+        .otherwise("string")
+    )
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV file of transactions; missing markers become NULL in every column.
+
+    Known columns get their usual type; one pass over the file types the others.
+    Dots in column names become underscores, since Spark reads them as field access.
+    """
+    raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    text = null_missing_markers(raw.toDF(*[c.replace(".", "_") for c in raw.columns]))
+    types = {f.name: f.dataType.simpleString() for f in TRANSACTIONS_SCHEMA.fields if f.name in text.columns}
+    others = [c for c in text.columns if c not in types]
+    if others:
+        types |= text.agg(*[_text_type(F.col(c)).alias(c) for c in others]).first().asDict()
+    return text.select(*[F.col(c).cast(types[c]).alias(c) for c in text.columns])
+
+
+def import_csv(spark: SparkSession, path: str, data_dir: str) -> None:
+    """Write a CSV file as the transactions table of ``data_dir``; fails if there is one already."""
+    read_csv(spark, path).write.parquet(table_path(data_dir, "card_transactions"))
+
+
 def load_transactions(spark: SparkSession, data_dir: str, target: str = "Class") -> DataFrame:
     """The raw labelled transactions with missing markers turned into NULL."""
-    require_column(spark.read.parquet(table_path(data_dir, "card_transactions")), target)  # the file's own columns
     return clean_input(read_table(spark, data_dir, "card_transactions"), target)
