@@ -24,6 +24,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,14 +138,16 @@ def fit_isolation_forest(
     m = min(max_samples, n)
     max_depth = int(math.ceil(math.log2(max(m, 2))))
     pool_size = min(n, trees * m)
-    pool = rows if pool_size >= n else capped_sample(rows, pool_size, seed, key="_rid")
-    picks = _tree_samples(pool.select("_rid"), trees, m, pool_size, seed, cutoff=True)
-    per_tree = picks.groupBy("tree_id").count()
-    if per_tree.count() < trees or per_tree.agg(F.min("count")).first()[0] < m:
+    pool = capped_sample(rows, pool_size, seed, key="_rid").persist(StorageLevel.MEMORY_AND_DISK)
+    picks = _tree_samples(pool.select("_rid"), trees, m, pool_size, seed, cutoff=True).persist(StorageLevel.MEMORY_AND_DISK)
+    if picks.count() < trees * m:
+        picks.unpersist()
         picks = _tree_samples(pool.select("_rid"), trees, m, pool_size, seed, cutoff=False)
     sample = picks.join(pool, on="_rid", how="inner").select("tree_id", "_h", "features")
     nodes = sample.groupBy("tree_id").applyInPandas(_tree_grower(seed, max_depth), NODE_SCHEMA)
     node_rows = nodes.collect()
+    picks.unpersist()
+    pool.unpersist()
     return IsolationForestModel.from_rows(spark, node_rows, m, trees)
 
 

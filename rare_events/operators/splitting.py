@@ -169,12 +169,12 @@ def stratified_folds(
 def capped_sample(df: DataFrame, size: int | None, seed: int = 42, key: str = "_rid") -> DataFrame:
     """Exactly ``min(size, n)`` rows without replacement, uniformly at random.
 
-    Planned as ``TakeOrderedAndProject``: every partition keeps its ``size``
-    lowest draws, so the shuffle carries at most partitions x size rows.
-    ``size=None`` keeps every row.
+    Counts per draw bucket show where the sample ends, so only the rows of that one
+    bucket are ordered and no task gathers the sample.  ``size=None`` keeps every row.
     """
-    if size is None:
+    n = None if size is None else df.count()
+    if n is None or n <= size:
         return df
-    drawn = df.withColumns({"_h": draw(seed, "sample", F.col(key)), "_h2": draw(seed, "sample:tie", F.col(key))})
-    return drawn.orderBy("_h", "_h2").limit(int(size)).drop("_h", "_h2")
+    drawn = lowest_draws(df.withColumn("_all", F.lit(0)), {0: int(size)}, "_all", seed, "sample", key, n)
+    return drawn.where("_chosen").drop("_all", "_chosen")
 

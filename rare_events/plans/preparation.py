@@ -225,7 +225,7 @@ def stratified_folds(spark: SparkSession, data_dir: str, config: RunConfig = DEF
 
 def capped_sample(spark: SparkSession, data_dir: str, k: int = 5000, seed: int = 42) -> DataFrame:
     """Exactly ``min(k, n)`` deduplicated rows drawn uniformly without replacement."""
-    rows = labelled(spark, data_dir)
+    rows = stored(spark, labelled(spark, data_dir).select("txn_id", "label", "_rid"), "labels")
     return splitting.capped_sample(rows, k, seed).select("txn_id", "label")
 
 
