@@ -24,7 +24,6 @@ class RunConfig:
     forest_max_samples: int = 256
     pca_sample_size: int | None = None
     shap_sample_size: int | None = None
-    importance_top_k: int = 20
     amount_column: str = "Amount"
     time_column: str = "Time"
     extra: dict = field(default_factory=dict)

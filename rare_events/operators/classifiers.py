@@ -86,27 +86,6 @@ def as_training_frame(df: DataFrame, features: str, weight: Column | None) -> Da
     return out
 
 
-def fit_logistic(train: DataFrame, features: str = "features", max_iter: int = 2000, tol: float = 1e-10):
-    """Balanced, L2-regularised logistic regression (intercept not penalised)."""
-    neg, pos = class_counts(train)
-    frame = as_training_frame(train, features, balanced_weight(neg, pos)).cache()
-    total_weight = frame.agg(F.sum(WEIGHT)).first()[0]
-    lr = LogisticRegression(
-        featuresCol=VECTOR,
-        labelCol=LABEL,
-        weightCol=WEIGHT,
-        maxIter=max_iter,
-        regParam=1.0 / float(total_weight),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        tol=tol,
-    )
-    model = lr.fit(frame)
-    frame.unpersist()
-    return model
-
-
 def fit_boosted_trees(train: DataFrame, features: str = "features", params: BoostingParams = BoostingParams()):
     """Class-weighted gradient-boosted trees (logistic loss)."""
     neg, pos = class_counts(train)

@@ -222,11 +222,6 @@ def gbt_ensemble(spark: SparkSession, model, path: str) -> TreeEnsemble:
     return ensemble_from_nodes(rows, model.treeWeights, 2.0, model.numFeatures)
 
 
-def forest_ensemble(spark: SparkSession, model, path: str) -> TreeEnsemble:
-    rows = node_table(spark, model, path).collect()
-    return ensemble_from_nodes(rows, np.full(model.getNumTrees, 1.0 / model.getNumTrees), 1.0, model.numFeatures)
-
-
 def gain_importance(ensemble: TreeEnsemble) -> np.ndarray:
     """Mean gain per split of each feature, normalised to sum 1 (unused features 0)."""
     nf = ensemble.n_features

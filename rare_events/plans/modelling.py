@@ -247,8 +247,8 @@ def permutation_importance(spark: SparkSession, data_dir: str, config: RunConfig
     used = [i for i, gain in enumerate(model.featureImportances.toArray()) if gain > 0]
     imp = explain.permutation_importance(rows, score, "hybrid_features", used, repeats, config.seed)
     lookup = spark.createDataFrame(list(enumerate(names)), "feature_index int, feature string")
-    # One row per feature on both sides; a feature that the model never reads has no effect.
-    out = F.broadcast(lookup).join(imp, "feature_index", "left").select(
+    # A feature that the model never reads has no effect.
+    out = lookup.join(imp, "feature_index", "left").select(
         "feature", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("importance_mean", "importance_std")]
     )
     return out.orderBy(F.col("importance_mean").desc(), "feature")
