@@ -27,8 +27,6 @@ share its component.  Only the id and text columns are read.
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
