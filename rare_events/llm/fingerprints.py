@@ -6,9 +6,9 @@ depend on the pair alone, a value that shrinks as its weight grows; the smallest
 one is kept.  Two texts agree at a position with a probability equal to their
 generalised Jaccard similarity (sum of smaller weights over sum of larger ones).
 
-Word pairs are hashed into 65,536 features, so the variables fit one table per
-worker.  Each position keeps 8 bits of its sample; chance agreements (1 in 256)
-are taken out of the similarity.
+The variables come from the 64-bit hash of the word pair, so different pairs stay
+apart however long a text is.  Each position keeps 8 bits of its sample; chance
+agreements (1 in 256) are taken out of the similarity.
 
 Defined results: null counts as empty; an empty text has an all-zero fingerprint,
 which is like itself (1) and unlike any other (0); a text of one word is one
@@ -28,45 +28,61 @@ from pyspark.sql import functions as F
 from rare_events.llm import words
 from rare_events.workers import ship_package
 
-FEATURES, POSITIONS = 1 << 16, 128
-_TABLES: list[np.ndarray] = []
+POSITIONS, PAIRS_AT_ONCE = 128, 1024
+#: Odd factors that turn the hash of a word pair into three uniform draws per position.
+_FACTORS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64 - 1, (3, POSITIONS), np.uint64, endpoint=True) | np.uint64(1)
 
 
-def _tables() -> list[np.ndarray]:
-    """Per feature and position: value at weight 1, gamma scale, uniform shift, log of the gamma level."""
-    if not _TABLES:
-        rng = np.random.Generator(np.random.PCG64(7))
-        scale = rng.standard_gamma(2, (FEATURES, POSITIONS), np.float32)
-        level = np.log(rng.standard_gamma(2, (FEATURES, POSITIONS), np.float32))
-        shift = rng.random((FEATURES, POSITIONS), np.float32)
-        _TABLES.extend([level + scale * shift - scale, scale, shift, level])
-    return _TABLES
+def _unit(draws: np.ndarray) -> np.ndarray:
+    """64-bit draws as numbers strictly between 0 and 1."""
+    return ((draws >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0**-52
 
 
-def fingerprints(column: pa.Array) -> np.ndarray:
-    """One row of ``POSITIONS`` bytes per text."""
+def _weighted_pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text number (ascending) and count of each text's distinct word pairs."""
     data, offsets = words.utf8(column)
     starts, ends, ranges = words.word_spans(data, offsets)
     values, owners = words.runs(words.span_hashes(data, starts, ends), ranges, 2)
-    keys, weights = np.unique(owners * FEATURES + (values % np.uint64(FEATURES)).astype(np.int64), return_counts=True)
-    owner, feature = keys // FEATURES, keys % FEATURES
-    bounds = np.searchsorted(owner, np.arange(len(offsets)))
-    once, scale, shift, level = _tables()
-    low = np.zeros((len(offsets) - 1, POSITIONS), np.float32)
-    first = 0
-    while first < len(low):
-        last = max(int(np.searchsorted(bounds, bounds[first] + 16_384, "right")) - 1, first + 1)
-        part = slice(bounds[first], bounds[last])
-        drawn = once[feature[part]]
-        more = np.flatnonzero(weights[part] > 1)
-        if len(more):
-            f = feature[part][more]
-            steps = np.floor(np.log(weights[part][more]).astype(np.float32)[:, None] / scale[f] + shift[f])
-            drawn[more] = level[f] - scale[f] * (steps - shift[f]) - scale[f]
-        low[first:last] = words.segment_minima(drawn, bounds[first : last + 1] - bounds[first], np.float32(0))
-        first = last
-    marks = (words.mix(low.view(np.uint32).astype(np.uint64) + np.uint64(1)) >> np.uint64(56)).astype(np.uint8)
-    marks[bounds[1:] == bounds[:-1]] = 0
+    order = np.argsort(owners, kind="stable")
+    values, owners = values[order], owners[order]
+    bounds = np.searchsorted(owners, np.arange(len(offsets)))
+    for start, end in zip(bounds, bounds[1:]):
+        values[start:end].sort()
+    new = np.ones(len(values), bool)
+    new[1:] = (values[1:] != values[:-1]) | (owners[1:] != owners[:-1])
+    first = np.flatnonzero(new)
+    return values[first], owners[first], np.diff(first, append=len(values))
+
+
+def fingerprints(column: pa.Array) -> np.ndarray:
+    """One row of ``POSITIONS`` bytes per text.
+
+    With exponential variables a, b and x, the gamma variables of a pair are
+    a + b and r = x + log((a + b) / a), and its uniform one is x / r.  At weight w
+    the pair's value is then a * exp(-r * t) with t = floor((log(w) + x) / r): just
+    ``a`` at weight 1, and never below a * exp(-x) / w.
+    """
+    pairs, owners, weights = _weighted_pairs(column)
+    least = np.full((len(column), POSITIONS), 2**64 - 1, np.uint64)
+    for at in range(0, len(pairs), PAIRS_AT_ONCE):
+        owner = owners[at : at + PAIRS_AT_ONCE]
+        starts = np.flatnonzero(np.diff(owner, prepend=-1))
+        lowest = np.minimum.reduceat(pairs[at : at + PAIRS_AT_ONCE, None] * _FACTORS[0], starts, axis=0)
+        least[owner[starts]] = np.minimum(least[owner[starts]], lowest)
+    low = -np.log1p(-_unit(least))
+    repeated = np.flatnonzero(weights > 1)
+    for at in range(0, len(repeated), PAIRS_AT_ONCE):
+        part = repeated[at : at + PAIRS_AT_ONCE]
+        pair, owner, weight = pairs[part], owners[part], weights[part].astype(np.float64)
+        bound = ((pair[:, None] * _FACTORS[0]) >> np.uint64(32)) * ((pair[:, None] * _FACTORS[2]) >> np.uint64(32))
+        row, place = np.nonzero(bound <= low[owner] * (weight * 2.0**64)[:, None])
+        u, v, w = (_unit(pair[row] * factor[place]) for factor in _FACTORS)
+        a, b, x = -np.log1p(-u), -np.log(v), -np.log(w)
+        r = x + np.log((a + b) / a)
+        steps = np.floor((np.log(weight[row]) + x) / r)
+        np.minimum.at(low, (owner[row], place), a * np.exp(-r * steps))
+    marks = (words.mix(low.astype(np.float32).view(np.uint32).astype(np.uint64) + np.uint64(1)) >> np.uint64(56)).astype(np.uint8)
+    marks[np.bincount(owners, minlength=len(column)) == 0] = 0
     return marks
 
 

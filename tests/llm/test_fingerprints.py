@@ -28,6 +28,13 @@ def test_likeness_estimates_generalised_jaccard():
     assert np.abs(guess - exact).mean() < 0.05 and abs((guess - exact).mean()) < 0.02
 
 
+def test_long_texts_without_common_pairs_are_unlike():
+    left, right = (" ".join(f"{side}{i}" for i in range(70_000)) for side in "ab")
+    prints = fingerprints.fingerprints(pa.array([left, right, left + " " + right]))
+    assert fingerprints.likeness(prints[:1], prints[1:2])[0] < 0.05
+    assert abs(fingerprints.likeness(prints[:1], prints[2:])[0] - 0.5) < 0.15
+
+
 def test_neighbours_and_edits(documents):
     rng = random.Random(6)
     texts = [None, "", "é", "one"] + [" ".join(rng.choices(["à", "b", "cc", "dd", "\n"], k=rng.randint(1, 60))) for _ in range(200)] + ["one"]
