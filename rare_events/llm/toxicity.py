@@ -4,7 +4,8 @@ Words such as ``1d!ot``, ``i.d.i.o.t``, ``i d i o t`` or ``idiooot`` are read as
 the output of a noisy channel: each sign may stand for itself, for the letter it
 looks like, or for nothing (a separator or a repeat).  A Viterbi search over
 these lattices finds the likeliest letters under a character model counted over
-the whole corpus, many words at a time.  The restored text is then scored by its
+the whole corpus, many words at a time.  The model knows every run of five
+letters that occurs, so a sign with two readings is decided by its word.  The restored text is then scored by its
 most telling words, whose weights are learned from labelled documents.
 
 The weights are learned on at most ``EXAMPLES`` labelled documents, taken by a
@@ -36,6 +37,9 @@ EXAMPLES, VOCABULARY = 20_000, 20_000
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 SEPARATORS = " .-_*"
 EDGE = 26
+#: Letters in a run: each is judged by the ones before it.
+RUN = 5
+RUNS, CONTEXTS = 27**RUN, 27 ** (RUN - 1)
 _SIGNS = re.escape("".join(LOOKALIKES))
 #: One letter at a time between separators, or a word with signs inside or a letter three times in a row.
 DISGUISED = re.compile(
@@ -48,7 +52,7 @@ _PLAIN[[b for b in range(33, 127) if not chr(b).isalnum()]] = 32
 
 def _channel() -> np.ndarray:
     """Log weight of each letter, and of nothing (last column), for each ASCII sign."""
-    table = np.full((128, 27), -30.0)
+    table = np.full((128, 27), -np.inf)
     for letter in range(26):
         table[97 + letter, letter] = 0.0
     for sign, letters in LOOKALIKES.items():
@@ -61,51 +65,98 @@ def _channel() -> np.ndarray:
 CHANNEL = _channel()
 
 
-def letter_pairs(column: pa.Array) -> np.ndarray:
-    """How often each letter follows another; place 26 stands for a word's edge."""
-    data, _ = words.utf8(column)
-    codes = np.where((words.LOWER[data] >= 97) & (words.LOWER[data] < 123), words.LOWER[data].astype(np.int64) - 97, EDGE)
-    return np.bincount(codes[:-1] * 27 + codes[1:], minlength=27 * 27) if len(codes) > 1 else np.zeros(27 * 27, np.int64)
-
-
-def restore(disguised: list[str], model: np.ndarray) -> list[str]:
-    """Likeliest letters behind each disguised word; ``model`` has log chances of a letter (column) after another (row)."""
+def letter_runs(column: pa.Array) -> np.ndarray:
+    """Number of the run that ends at each letter or word end; what lies before a word counts as edges."""
+    data, offsets = words.utf8(column)
+    lower = words.LOWER[data].astype(np.int32) - 97
+    codes = np.insert(np.where((lower >= 0) & (lower < 26), lower, np.int32(EDGE)), offsets, EDGE)
+    run, nearer = codes.copy(), None
+    for j in range(1, RUN):
+        before = np.full(len(codes), EDGE, np.int32)
+        before[j:] = codes[:-j]
+        if nearer is not None:
+            before[nearer == EDGE] = EDGE
+        run += before * np.int32(27**j)
+        nearer = before
+    return run[1:][(codes[1:] != EDGE) | (codes[:-1] != EDGE)]
+
+
+class LetterModel:
+    """Chances of a letter after up to four others, from counted runs; rare contexts lean on shorter ones."""
+
+    def __init__(self, runs: np.ndarray, counts: np.ndarray):
+        self.levels = []
+        for size in range(1, RUN + 1):
+            tables = []
+            for names in (runs % 27**size, runs % 27**size // 27):
+                known, place = np.unique(names, return_inverse=True)
+                tables.append((known, np.bincount(place, counts, len(known))))
+            self.levels.append(tables)
+
+    def log_chance(self, context: np.ndarray, letter: np.ndarray) -> np.ndarray:
+        chance, run = np.full(len(letter), 1 / 27), context * 27 + letter
+        for size, tables in enumerate(self.levels, 1):
+            seen = []
+            for (known, counts), names in zip(tables, (run % 27**size, run % 27**size // 27)):
+                if not len(known):
+                    return np.log(chance)
+                at = np.minimum(np.searchsorted(known, names), len(known) - 1)
+                seen.append(np.where(known[at] == names, counts[at], 0.0))
+            chance = (seen[0] + chance) / (seen[1] + 1)
+        return np.log(chance)
+
+
+def _best(score: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Place of the highest score for each combination of keys, in their order."""
+    order = np.lexsort((-score, *keys[::-1]))
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[order[1:]] != key[order[:-1]]
+    return order[new]
+
+
+def restore(disguised: list[str], model: LetterModel) -> list[str]:
+    """Likeliest letters behind each disguised word."""
     result = [""] * len(disguised)
     by_length: dict[int, list[int]] = {}
     for i, word in enumerate(disguised):
-        by_length.setdefault(len(word), []).append(i)
+        by_length.setdefault(1 << (len(word) - 1).bit_length(), []).append(i)
     for length, members in by_length.items():
-        for start in range(0, len(members), 4096):
-            group = members[start : start + 4096]
-            codes = np.frombuffer("".join(disguised[i] for i in group).encode("ascii"), np.uint8).reshape(len(group), length)
-            score = np.full((len(group), 27), -1e9)
-            score[:, EDGE] = 0.0
+        most = max(1, min(4096, (1 << 20) // length))
+        for start in range(0, len(members), most):
+            group = members[start : start + most]
+            # blanks after a shorter word stand for nothing
+            codes = np.frombuffer("".join(disguised[i].ljust(length) for i in group).encode("ascii"), np.uint8).reshape(len(group), length)
             same = np.zeros((len(group), length + 1), bool)
             same[:, 1:length] = codes[:, 1:] == codes[:, :-1]
             repeated = same[:, :-1] & (same[:, 1:] | np.roll(same[:, :-1], 1, axis=1))
-            back = np.zeros((length, len(group), 27), np.int8)
+            word, context, score = np.arange(len(group)), np.full(len(group), CONTEXTS - 1), np.zeros(len(group))
+            trail = []
             for t in range(length):
-                step = score[:, :, None] + model
-                came = step.argmax(axis=1)
-                write = np.take_along_axis(step, came[:, None], axis=1)[:, 0] + CHANNEL[codes[:, t]]
-                write[:, EDGE] = -1e9
+                weight = CHANNEL[codes[word, t]]
                 # a sign that stands three times in a row may stand for nothing after the first time
-                silent = np.where(repeated[:, t], -0.5, CHANNEL[codes[:, t], EDGE])
-                skip = score + silent[:, None]
-                back[t] = np.where(skip > write, -1, came)
-                score = np.maximum(skip, write)
-            state = (score + model[:, EDGE]).argmax(axis=1)
+                weight[repeated[word, t], EDGE] = -0.5
+                came, letter = np.nonzero(weight > -np.inf)
+                word, context, score = word[came], context[came], score[came] + weight[came, letter]
+                written = np.flatnonzero(letter != EDGE)
+                score[written] += model.log_chance(context[written], letter[written])
+                context[written] = (context[written] * 27 + letter[written]) % CONTEXTS
+                kept = _best(score, word, context)
+                word, context, score = word[kept], context[kept], score[kept]
+                trail.append((came[kept].astype(np.int32), letter[kept].astype(np.int8)))
+            at = _best(score + model.log_chance(context, np.full(len(context), EDGE)), word)
             letters = np.full((len(group), length), 32, np.uint8)
             for t in range(length - 1, -1, -1):
-                came = back[t, np.arange(len(group)), state]
-                letters[came >= 0, t] = 97 + state[came >= 0]
-                state = np.where(came >= 0, came, state)
+                came, letter = trail[t][0][at], trail[t][1][at]
+                letters[letter != EDGE, t] = 97 + letter[letter != EDGE]
+                at = came
             for i, row in zip(group, letters):
                 result[i] = row.tobytes().decode().replace(" ", "")
     return result
 
 
-def restored_words(column: pa.Array, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def restored_words(column: pa.Array, model: LetterModel) -> tuple[np.ndarray, np.ndarray]:
     """Names of the distinct words of each restored text, and each text's range."""
     texts = [t.lower() for t in pc.fill_null(column, "").to_pylist()]
     found = {m[0] for t in texts for m in DISGUISED.finditer(t)}
@@ -147,14 +198,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, f
     scratch = Scratch(docs.sparkSession, "toxicity")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
-    def count_pairs(batches):
-        total = sum((letter_pairs(part.column("text")) for part in words.slices(batches, "text")), np.zeros(27 * 27, np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(27 * 27)), pa.array(total)], ["pair", "n"])
+    def count_runs(batches):
+        total = np.zeros(RUNS, np.int64)
+        for part in words.slices(batches, "text"):
+            np.add.at(total, letter_runs(part.column("text")), 1)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["run", "n"])
 
-    counts = np.ones(27 * 27)
-    for r in rows.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():  # at most 729 rows
-        counts[r.pair] += r.n
-    model = np.log(counts.reshape(27, 27) / counts.reshape(27, 27).sum(axis=1, keepdims=True))
+    # as many rows as there are different runs of letters in the corpus
+    counted = rows.mapInArrow(count_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
+    model = LetterModel(counted["run"].to_numpy(), counted["n"].to_numpy())
 
     chosen = labels.where(F.col("toxic").isin(0, 1) & (id_fold(F.col("doc_id"), folds) != held_out))
     chosen = chosen.select("doc_id", F.col("toxic").cast("int").alias("toxic"), draw(1, "toxicity", F.col("doc_id")).alias("order")).orderBy("order").limit(examples)
