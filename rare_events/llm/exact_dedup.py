@@ -43,6 +43,15 @@ def _groups(rows: DataFrame) -> DataFrame:
     )
 
 
+def _frequent(rows: DataFrame, share: float) -> DataFrame:
+    """Every digest with more than ``share`` of the rows, and perhaps some others.
+
+    The summary compares binary values by identity, so it gets the digests as text.
+    """
+    found = rows.select(F.hex("digest").alias("digest")).freqItems(["digest"], share)
+    return found.select(F.explode("digest_freqItems").alias("digest")).select(F.unhex("digest").alias("digest"))
+
+
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", heavy_share: float = HEAVY_SHARE) -> DataFrame:
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
@@ -55,8 +64,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         docs.select(F.col(id_col).alias("doc_id"), F.unhex(text_digest(F.col(text_col))).alias("digest"), F.monotonically_increasing_id().alias("row")),
         "digests",
     )
-    frequent = rows.freqItems(["digest"], heavy_share).select(F.explode("digest_freqItems").alias("digest"))
-    candidates = rows.join(F.broadcast(frequent), "digest", "left_semi")
+    candidates = rows.join(F.broadcast(_frequent(rows, heavy_share)), "digest", "left_semi")
     winners = scratch.keep(_groups(candidates).where(F.col("group_size") >= heavy_share * rows.count()), "winners")
     settled = rows.join(F.broadcast(winners), "digest")
     rest = rows.join(F.broadcast(winners), "digest", "left_anti")

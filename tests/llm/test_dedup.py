@@ -29,6 +29,14 @@ def test_exact_copies_of_a_hot_text(documents):
     assert rows[400].keep_id == 401 and not rows[400].kept and rows[401].text_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_every_frequent_digest_is_found(spark):
+    # 20 digests with 1% of the rows each, followed in every partition by digests that occur once
+    name = F.when(F.col("id") % 2500 < 500, F.col("id") % 20).otherwise(F.col("id") + 100).cast("long").cast("string")
+    rows = spark.range(0, 20_000, 1, 8).select(F.unhex(F.sha2(name, 256)).alias("digest"))
+    found = {bytes(r.digest) for r in exact_dedup._frequent(rows, 1 / 256).collect()}
+    assert {hashlib.sha256(str(i).encode()).digest() for i in range(20)} <= found
+
+
 def test_exact_copies_of_odd_rows(spark, documents):
     docs = documents(["a", "a", "b"]).withColumn("digest", F.lit(1)).withColumn("row", F.lit(2))
     twice = docs.unionByName(docs).unionByName(docs.limit(1).withColumn("doc_id", F.lit(None).cast("long")))
