@@ -9,13 +9,20 @@ leave at least ``min_child_weight`` of ``h`` on both sides; a leaf is worth
 ``-G / (H + lambda) * learning_rate``.
 
 Features are cut into at most 256 bins once, and rows are packed into binary
-blocks of one byte per value.  One pass over the blocks grows one level of
-*every* booster being fitted: each task sums gradient histograms for its rows, a
-shuffle brings the histograms of a (booster, feature) together, and only the
-best cut of each open node reaches the driver.  Several boosters therefore cost
-hardly more jobs than one.  A block carries the rows' margins as of its last
-write; trees grown since then are replayed, and every ``REPLAYED_TREES`` trees the
-blocks are written anew to the checkpoint folder, which also cuts their lineage.
+blocks of one byte per value.  What follows depends on what limits the fit:
+
+* Many rows: one pass over the blocks grows one level of *every* booster being
+  fitted.  Each task sums gradient histograms for its rows, a shuffle brings the
+  histograms of a (booster, feature) together, and only the best cut of each open
+  node reaches the driver.  A block carries the rows' margins as of its last write;
+  trees grown since then are replayed, and every ``REPLAYED_TREES`` trees the blocks
+  are written anew to the checkpoint folder, which also cuts their lineage.
+* Few rows, as in a search or a study with dozens of boosters: thousands of passes
+  would cost far more than the sums in them.  Once the packed blocks of a training
+  set are known to be small (``TASK_BYTES`` for all sets together), they are broadcast
+  and every booster grows as a whole in a task of its own, all side by side.
+
+Both grow the same trees from the same draws.
 """
 
 from __future__ import annotations
@@ -24,6 +31,7 @@ import time
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,7 +39,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rare_events.operators.trees import TreeEnsemble, margin_column
+from rare_events.operators.trees import TreeClassifier, TreeEnsemble
 from rare_events.session import checkpoint_dir
 from rare_events.workers import ship_package
 
@@ -39,11 +47,13 @@ HESSIAN_FLOOR = 1e-16
 LEAST_GAIN = 1e-9
 BINS = 256
 REPLAYED_TREES = 16
+TASK_BYTES = 64 << 20
 
 BLOCK_SCHEMA = "data int, bins binary, label binary, weight binary, key binary, margins binary"
 HISTOGRAM_SCHEMA = "fit int, feature int, nodes int, cells binary, g binary, h binary"
 CUT_SCHEMA = "fit int, feature int, node int, cut int, gain double, gl double, hl double, g double, h double"
 CUT_COLUMNS = [column.split()[0] for column in CUT_SCHEMA.split(", ")]
+NODE = np.dtype([("tree", "i4"), ("node", "i4"), ("split", "?"), ("feature", "i2"), ("cut", "u1"), ("h", "f8"), ("gain", "f8"), ("value", "f8")])
 
 
 @dataclass(frozen=True)
@@ -59,23 +69,12 @@ class SecondOrderParams:
 
 
 @dataclass
-class SecondOrderModel:
-    """The fitted rounds as one node-array ensemble; margin = sum of leaf values."""
+class SecondOrderModel(TreeClassifier):
+    """The fitted rounds; margin = sum of leaf values."""
 
-    params: SecondOrderParams
-    ensemble: TreeEnsemble
+    params: SecondOrderParams = SecondOrderParams()
     fit_seconds: float = 0.0
 
-    def margin_column(self, spark: SparkSession, features: Column) -> Column:
-        return margin_column(spark, self.ensemble, features)
-
-    def probability_column(self, spark: SparkSession, features: Column) -> Column:
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin_column(spark, features)))
-
-    def predict(self, df: DataFrame, features: str) -> DataFrame:
-        out = df.withColumn("predicted_probability", self.probability_column(df.sparkSession, F.col(features)))
-        return out.withColumn("predicted_label", (F.col("predicted_probability") > F.lit(0.5)).cast("int"))
-
 
 @dataclass
 class TrainingSet:
@@ -105,9 +104,10 @@ class _Tree:
     def close(self, reg_lambda: float, learning_rate: float) -> None:
         total = self.h + reg_lambda
         self.value = np.divide(-self.g * learning_rate, total, out=np.zeros_like(total), where=total > 0)
-        for node in range(2**self.depth - 1):
-            if not self.split[node]:
-                self.value[2 * node + 1] = self.value[node]
+        for level in range(self.depth):
+            node = np.arange(2**level - 1, 2 ** (level + 1) - 1)
+            ends = node[~self.split[node]]
+            self.value[2 * ends + 1] = self.value[ends]
 
     def walk(self, bins: np.ndarray, steps: int) -> np.ndarray:
         node = np.zeros(bins.shape[1], np.int64)
@@ -117,6 +117,19 @@ class _Tree:
         return node
 
 
+class _Cuts(NamedTuple):
+    """The best cut of each open node: its number among them, and the sums left of the cut and in all."""
+
+    node: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    gain: np.ndarray
+    gl: np.ndarray
+    hl: np.ndarray
+    g: np.ndarray
+    h: np.ndarray
+
+
 @dataclass
 class _Fit:
     """A booster being grown; ``slot`` is its row in the margins of its set's blocks."""
@@ -149,23 +162,19 @@ class _Fit:
         return _Pass(self.number, self.data, self.slot, self.recent, self.tree, self.level, self.open, self.columns(),
                      len(self.grown), self.params)
 
-    def advance(self, cuts: pd.DataFrame) -> None:
+    def advance(self, best: _Cuts) -> None:
         """Split the open nodes by their best cuts and move on to the next level or tree."""
-        tree, opened = self.tree, []
-        best = cuts.sort_values(["node", "gain", "feature"], ascending=[True, False, True]).drop_duplicates("node")
-        for row in best.itertuples(index=False):
-            node = int(self.open[row.node])
-            tree.g[node], tree.h[node] = row.g, row.h
-            if row.gain <= LEAST_GAIN:
-                continue
-            tree.split[node], tree.feature[node], tree.cut[node], tree.gain[node] = True, row.feature, row.cut, row.gain
-            left, right = 2 * node + 1, 2 * node + 2
-            tree.g[left], tree.h[left] = row.gl, row.hl
-            tree.g[right], tree.h[right] = row.g - row.gl, row.h - row.hl
-            opened += [left, right]
+        tree, node = self.tree, self.open[best.node]
+        tree.g[node], tree.h[node] = best.g, best.h
+        good = best.gain > LEAST_GAIN
+        _, feature, cut, gain, gl, hl, g, h = (values[good] for values in best)
+        node = node[good]
+        tree.split[node], tree.feature[node], tree.cut[node], tree.gain[node] = True, feature, cut, gain
+        tree.g[2 * node + 1], tree.h[2 * node + 1] = gl, hl
+        tree.g[2 * node + 2], tree.h[2 * node + 2] = g - gl, h - hl
         self.level += 1
-        self.open = np.array(opened, np.int64)
-        if opened and self.level < self.params.max_depth:
+        self.open = np.stack([2 * node + 1, 2 * node + 2], axis=1).ravel()
+        if len(node) and self.level < self.params.max_depth:
             return
         tree.close(self.params.reg_lambda, self.params.learning_rate)
         self.grown.append(tree)
@@ -189,7 +198,7 @@ class _Pass:
     params: SecondOrderParams
 
 
-class _Block:
+class Block:
     """Views of one packed block: ``bins`` is features x rows, ``margins`` boosters x rows."""
 
     def __init__(self, row):
@@ -208,7 +217,7 @@ class _Block:
         return margin
 
 
-def _draws(key: np.ndarray, seed: int, round_no: int) -> np.ndarray:
+def row_draws(key: np.ndarray, seed: int, round_no: int) -> np.ndarray:
     """A uniform draw in [0, 1) for every key, by the splitmix64 mixer."""
     salt = np.random.SeedSequence([int(seed) & 0xFFFFFFFF, round_no]).generate_state(1, np.uint64)[0]
     z = key + salt
@@ -218,7 +227,27 @@ def _draws(key: np.ndarray, seed: int, round_no: int) -> np.ndarray:
     return (z >> np.uint64(11)).astype(np.float64) / 2.0**53
 
 
-def _bin_limits(rows: DataFrame, features: str) -> list[np.ndarray]:
+def _slopes(margin: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    p = 1.0 / (1.0 + np.exp(-margin))
+    return weight * (p - label), np.maximum(weight * p * (1.0 - p), HESSIAN_FLOOR)
+
+
+def _scan(sums: np.ndarray, params: SecondOrderParams) -> tuple[np.ndarray, ...]:
+    """The best cut of every histogram in ``sums`` (2 x histograms x bins): cut, gain, gl, hl, g, h."""
+    left = np.cumsum(sums, axis=2)
+    g, h = left[:, :, -1:]
+    gl, hl = left[:, :, :-1]
+    gr, hr = g - gl, h - hl
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = gl**2 / (hl + params.reg_lambda) + gr**2 / (hr + params.reg_lambda) - g**2 / (h + params.reg_lambda)
+    least = max(params.min_child_weight, HESSIAN_FLOOR)
+    gain = np.where((hl >= least) & (hr >= least), gain, 0.0)
+    cut = gain.argmax(axis=1)
+    at = np.arange(len(cut))
+    return cut, gain[at, cut], gl[at, cut], hl[at, cut], g[:, 0], h[:, 0]
+
+
+def bin_limits(rows: DataFrame, features: str) -> list[np.ndarray]:
     """Up to 255 ascending limits for each feature, from approximate quantiles; bin ``b`` ends at limit ``b``."""
     shares = [i / (BINS - 1) for i in range(BINS - 1)]
     values = rows.select(F.posexplode(features).alias("i", "v"))
@@ -226,7 +255,7 @@ def _bin_limits(rows: DataFrame, features: str) -> list[np.ndarray]:
     return [np.unique(r["limits"]) for r in sorted(limits, key=lambda r: r["i"])]
 
 
-def _packed(data: int, source: TrainingSet, limits: list[np.ndarray], boosters: int) -> DataFrame:
+def packed_blocks(data: int, source: TrainingSet, limits: list[np.ndarray], boosters: int) -> DataFrame:
     """The rows of one training set as blocks, every margin 0."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -257,7 +286,7 @@ def _histograms(passes: list[_Pass]):
     """Sum each booster's gradients by (feature, open node, bin) over the blocks of a task."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        blocks = [_Block(row) for batch in batches for row in batch.itertuples(index=False)]
+        blocks = [Block(row) for batch in batches for row in batch.itertuples(index=False)]
         for fit in passes:
             mine = [b for b in blocks if b.data == fit.data]
             if not mine:
@@ -271,10 +300,8 @@ def _histograms(passes: list[_Pass]):
                 node = place[fit.tree.walk(block.bins, fit.level)]
                 used = node >= 0
                 if fit.params.subsample < 1.0:
-                    used &= _draws(block.key, fit.params.seed, fit.round_no) < fit.params.subsample
-                p = 1.0 / (1.0 + np.exp(-block.margin(fit.slot, fit.recent)))
-                g = (block.weight * (p - block.label))[used]
-                h = np.maximum(block.weight * p * (1.0 - p), HESSIAN_FLOOR)[used]
+                    used &= row_draws(block.key, fit.params.seed, fit.round_no) < fit.params.subsample
+                g, h = (slope[used] for slope in _slopes(block.margin(fit.slot, fit.recent), block.label, block.weight))
                 cells = (offsets + node[used] * BINS + block.bins[fit.columns][:, used]).ravel()
                 sums[0] += np.bincount(cells, np.tile(g, width), sums.shape[1])
                 sums[1] += np.bincount(cells, np.tile(h, width), sums.shape[1])
@@ -301,19 +328,9 @@ def _best_cuts(params: dict[int, SecondOrderParams]):
                 total[1, cells] += np.frombuffer(row.h)
         found = []
         for (fit, feature), total in sums.items():
-            p = params[fit]
-            left = np.cumsum(total.reshape(2, -1, BINS), axis=2)
-            g, h = left[:, :, -1:]
-            gl, hl = left[:, :, :-1]
-            gr, hr = g - gl, h - hl
-            with np.errstate(divide="ignore", invalid="ignore"):
-                gain = gl**2 / (hl + p.reg_lambda) + gr**2 / (hr + p.reg_lambda) - g**2 / (h + p.reg_lambda)
-            least = max(p.min_child_weight, HESSIAN_FLOOR)
-            gain = np.where((hl >= least) & (hr >= least), gain, 0.0)
-            cut = gain.argmax(axis=1)
-            node = np.arange(len(cut))
-            fixed = np.full(len(cut), fit), np.full(len(cut), feature)
-            found.append((*fixed, node, cut, gain[node, cut], gl[node, cut], hl[node, cut], g[:, 0], h[:, 0]))
+            best = _scan(total.reshape(2, -1, BINS), params[fit])
+            node = np.arange(len(best[0]))
+            found.append((np.full(len(node), fit), np.full(len(node), feature), node, *best))
         if found:
             yield pd.DataFrame(dict(zip(CUT_COLUMNS, (np.concatenate(c) for c in zip(*found)))))
 
@@ -327,7 +344,7 @@ def _with_margins(passes: list[_Pass]):
         for batch in batches:
             written = []
             for row in batch.itertuples(index=False):
-                block = _Block(row)
+                block = Block(row)
                 margins = block.margins.copy()
                 for fit in passes:
                     if fit.data == block.data:
@@ -338,39 +355,102 @@ def _with_margins(passes: list[_Pass]):
     return run
 
 
-def _ensemble(fit: _Fit, limits: list[np.ndarray]) -> TreeEnsemble:
-    """The grown trees with thresholds in feature units."""
-    trees = fit.grown or [_Tree(0)]
-    split = np.stack([t.split for t in trees])
-    feature = np.where(split, np.stack([t.feature for t in trees]), -1).astype(np.int64)
-    threshold = np.zeros(split.shape)
-    for t, node in zip(*np.nonzero(split)):
-        threshold[t, node] = limits[feature[t, node]][trees[t].cut[node]]
-    child = np.broadcast_to(2 * np.arange(split.shape[1]) + 1, split.shape)
-    return TreeEnsemble(
-        feature, threshold, np.where(split, child, -1), np.where(split, child + 1, -1),
-        np.stack([t.value for t in trees]), np.stack([t.h for t in trees]), np.stack([t.gain for t in trees]),
-        np.ones(len(trees)), 1.0, len(limits),
-    )
+def _nodes(trees: list[_Tree]) -> np.ndarray:
+    """The nodes that exist in ``trees``, by tree and place."""
+    parts = []
+    for number, tree in enumerate(trees):
+        inner = np.flatnonzero(tree.split)
+        node = np.sort(np.concatenate([[0], 2 * inner + 1, 2 * inner + 2])).astype(np.int64)
+        part = np.zeros(len(node), NODE)
+        part["tree"], part["node"] = number, node
+        for name in ("split", "feature", "cut", "h", "gain", "value"):
+            part[name] = getattr(tree, name)[node]
+        parts.append(part)
+    return np.concatenate(parts)
+
+
+def _ensemble(nodes: np.ndarray, limits: list[np.ndarray]) -> TreeEnsemble:
+    """Trees with thresholds in feature units, from the nodes of all trees."""
+    tree, node, split = nodes["tree"].astype(np.int64), nodes["node"].astype(np.int64), nodes["split"]
+    first = np.searchsorted(tree, np.arange(tree[-1] + 1))
+    place = np.arange(len(tree)) - first[tree]
+    span = int(node.max()) * 2 + 3
+    left = np.searchsorted(tree * span + node, tree * span + 2 * node + 1) - first[tree]
+    edges = np.zeros((len(limits), BINS))
+    for feature, values in enumerate(limits):
+        edges[feature, : len(values)] = values
+    columns = {
+        "feature": np.where(split, nodes["feature"], -1), "threshold": np.where(split, edges[nodes["feature"], nodes["cut"]], 0.0),
+        "left": np.where(split, left, -1), "right": np.where(split, left + 1, -1),
+        "value": nodes["value"], "cover": nodes["h"], "gain": nodes["gain"],
+    }
+    return TreeEnsemble.from_nodes(tree, place, columns, len(limits))
+
+
+def _grow(fit: _Fit, blocks: list[Block]) -> None:
+    """Grow a whole booster on rows that are all at hand."""
+    bins = np.concatenate([b.bins for b in blocks], axis=1)
+    label, weight, key = (np.concatenate([getattr(b, name) for b in blocks]) for name in ("label", "weight", "key"))
+    margin = np.zeros(len(label))
+    while not fit.done:
+        params, columns, round_no = fit.params, fit.columns(), len(fit.grown)
+        used = np.arange(len(key)) if params.subsample >= 1.0 else np.flatnonzero(row_draws(key, params.seed, round_no) < params.subsample)
+        g, h = (slope[used] for slope in _slopes(margin, label, weight))
+        drawn = bins[:, used]
+        while len(fit.grown) == round_no:
+            place = np.full(len(fit.tree.feature), -1, np.int64)
+            place[fit.open] = np.arange(len(fit.open))
+            node = place[fit.tree.walk(drawn, fit.level)]
+            live = np.flatnonzero(node >= 0)
+            start, gs, hs = node[live] * BINS, g[live], h[live]
+            sums = np.zeros((2, len(columns), len(fit.open) * BINS))
+            for i, feature in enumerate(columns):
+                cells = start + drawn[feature, live]
+                sums[0, i] = np.bincount(cells, gs, sums.shape[2])
+                sums[1, i] = np.bincount(cells, hs, sums.shape[2])
+            found = [values.reshape(len(columns), -1) for values in _scan(sums.reshape(2, -1, BINS), params)]
+            at = np.arange(len(fit.open))
+            best = found[1].argmax(axis=0)
+            fit.advance(_Cuts(at, columns[best], *(values[best, at] for values in found)))
+        tree = fit.recent.pop()
+        margin += tree.value[tree.walk(bins, tree.depth)]
+
+
+def _whole_boosters(fits: dict[int, _Fit]):
+    """Grow each booster whose number and blocks a task receives."""
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        blocks: dict[int, list[Block]] = {}
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                blocks.setdefault(row.fit, []).append(Block(row))
+        for number, mine in blocks.items():
+            started = time.monotonic()
+            fit = fits[number]
+            _grow(fit, mine)
+            yield pd.DataFrame({"fit": [number], "nodes": [_nodes(fit.grown).tobytes()], "seconds": [time.monotonic() - started]})
 
-def fit_boosters(sets: list[TrainingSet], fits: list[tuple[int, SecondOrderParams]]) -> list[SecondOrderModel]:
-    """Grow one booster for each ``(index into sets, parameters)``, all of them together."""
-    spark = sets[0].rows.sparkSession
-    ship_package(spark)
-    checkpoint_dir(spark)
+    return run
+
+
+def _fit_in_tasks(blocks: DataFrame, fits: list[_Fit]) -> dict[int, tuple[np.ndarray, float]]:
+    """Nodes and seconds of every booster, each grown in a partition of its own."""
+    spark = blocks.sparkSession
+    # The longest first, so that none is left running alone at the end.
+    order = sorted(fits, key=lambda f: -f.params.n_estimators * f.params.max_depth)
+    number = F.array(*[F.lit(f.number) for f in order])[F.col("id").cast("int")]
+    data = F.array(*[F.lit(f.data) for f in order])[F.col("id").cast("int")]
+    tasks = spark.range(0, len(order), 1, len(order)).select(number.alias("fit"), data.alias("data"))
+    blocks = blocks.withColumn("margins", F.unhex(F.lit("")))  # every margin starts at 0
+    grown = tasks.join(F.broadcast(blocks), "data").mapInPandas(_whole_boosters({f.number: f for f in fits}), "fit int, nodes binary, seconds double")
+    return {r["fit"]: (np.frombuffer(r["nodes"], NODE), r["seconds"]) for r in grown.collect()}
+
+
+def _fit_in_passes(blocks: DataFrame, fits: list[_Fit]) -> dict[int, tuple[np.ndarray, float]]:
+    """Nodes and seconds of every booster, all grown together, a level a pass."""
     started = time.monotonic()
-    limits = [_bin_limits(s.rows, s.features) for s in sets]
-    taken = [0] * len(sets)
-    growing = []
-    for number, (data, params) in enumerate(fits):
-        growing.append(_Fit(number, data, taken[data], len(limits[data]), params, _Tree(params.max_depth)))
-        taken[data] += 1
-    packed = [_packed(i, s, limits[i], taken[i]) for i, s in enumerate(sets)]
-    # Rebalancing gives the passes partitions of an even, sensible size, whatever the input's were.
-    blocks = reduce(DataFrame.unionByName, packed).hint("rebalance").checkpoint(eager=True)
     blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    while active := [fit for fit in growing if not fit.done]:
+    while active := [fit for fit in fits if not fit.done]:
         passes = [fit.pass_state() for fit in active]
         if any(len(fit.recent) >= REPLAYED_TREES for fit in active):
             written = blocks.mapInPandas(_with_margins(passes), BLOCK_SCHEMA).checkpoint(eager=True)
@@ -381,12 +461,37 @@ def fit_boosters(sets: list[TrainingSet], fits: list[tuple[int, SecondOrderParam
             passes = [fit.pass_state() for fit in active]
         histograms = blocks.mapInPandas(_histograms(passes), HISTOGRAM_SCHEMA).repartition("fit", "feature")
         cuts = histograms.mapInPandas(_best_cuts({f.number: f.params for f in active}), CUT_SCHEMA).toArrow().to_pandas()
-        found = dict(list(cuts.groupby("fit")))
+        cuts = cuts.sort_values(["fit", "node", "gain", "feature"], ascending=[True, True, False, True]).drop_duplicates(["fit", "node"])
         for fit in active:
-            fit.advance(found.get(fit.number, cuts.iloc[:0]))
+            mine = cuts[cuts["fit"] == fit.number]
+            fit.advance(_Cuts(*(mine[name].to_numpy() for name in _Cuts._fields)))
             fit.seconds = time.monotonic() - started
     blocks.unpersist()
-    return [SecondOrderModel(fit.params, _ensemble(fit, limits[fit.data]), fit.seconds) for fit in growing]
+    return {fit.number: (_nodes(fit.grown), fit.seconds) for fit in fits}
+
+
+def fit_boosters(sets: list[TrainingSet], fits: list[tuple[int, SecondOrderParams]], task_bytes: int = TASK_BYTES) -> list[SecondOrderModel]:
+    """Grow one booster for each ``(index into sets, parameters)``, all of them together."""
+    spark = sets[0].rows.sparkSession
+    ship_package(spark)
+    checkpoint_dir(spark)
+    limits = [bin_limits(s.rows, s.features) for s in sets]
+    taken = [0] * len(sets)
+    growing = []
+    for number, (data, params) in enumerate(fits):
+        growing.append(_Fit(number, data, taken[data], len(limits[data]), params, _Tree(params.max_depth)))
+        taken[data] += 1
+    packed = [packed_blocks(i, s, limits[i], taken[i]) for i, s in enumerate(sets)]
+    # Rebalancing gives the passes partitions of an even, sensible size, whatever the input's were.
+    blocks = reduce(DataFrame.unionByName, packed).hint("rebalance").checkpoint(eager=True)
+    size = blocks.agg(F.sum(sum(F.octet_length(c) for c in ("bins", "label", "weight", "key")))).first()[0]
+    if not size:
+        raise ValueError("no rows to fit on")
+    grown = (_fit_in_tasks if size <= task_bytes else _fit_in_passes)(blocks, growing)
+    return [
+        SecondOrderModel(_ensemble(grown[fit.number][0], limits[fit.data]), "SecondOrderBooster", True, fit.params, grown[fit.number][1])
+        for fit in growing
+    ]
 
 
 def fit_second_order(

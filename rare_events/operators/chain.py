@@ -9,8 +9,8 @@ again, so raw rows are scored later without refitting anything:
   its flag threshold;
 * ``baseline``  - balanced logistic regression (:class:`LinearModel`);
 * ``ablation``  - class-weighted boosted trees on the processed features;
-* ``hybrid``    - the same classifier on the features plus the anomaly score
-  and flag (appended last, unscaled).
+* ``hybrid``    - boosted trees or a random forest on the features plus the
+  anomaly score and flag (appended last, unscaled); trees are saved as node tables.
 """
 
 from __future__ import annotations
@@ -18,16 +18,17 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rare_events.config import RunConfig
-from rare_events.operators import anomaly, classifiers
+from rare_events.operators import anomaly
 from rare_events.operators.features import FeatureModel
 from rare_events.operators.linear import LinearModel
+from rare_events.operators.trees import TreeClassifier
 
 HYBRID_EXTRA = ["anomaly_score", "anomaly_flag"]
+TREE_STAGES = ("ablation", "hybrid")
 
 
 def hybrid_vector(features: Column, score: Column, flag: Column) -> Column:
@@ -41,8 +42,8 @@ class FittedChain:
     forest: anomaly.IsolationForestModel
     flag_threshold: float
     baseline: LinearModel | None = None
-    ablation: object | None = None
-    hybrid: object | None = None
+    ablation: TreeClassifier | None = None
+    hybrid: TreeClassifier | None = None
 
     @property
     def feature_names(self) -> list[str]:
@@ -53,7 +54,7 @@ class FittedChain:
         return [*self.features.feature_names, *HYBRID_EXTRA]
 
     def hybrid_label(self) -> str:
-        return "Hybrid IsolationForest + " + classifiers.classifier_name(self.hybrid)
+        return "Hybrid IsolationForest + " + self.hybrid.name
 
     def prepare(self, spark: SparkSession, rows: DataFrame) -> DataFrame:
         """Append ``features``, ``anomaly_score``, ``anomaly_flag`` and ``hybrid_features``."""
@@ -65,7 +66,7 @@ class FittedChain:
         )
 
     def score_hybrid(self, prepared: DataFrame) -> DataFrame:
-        return classifiers.predict(self.hybrid, prepared, "hybrid_features")
+        return self.hybrid.predict(prepared, "hybrid_features")
 
     # ------------------------------------------------------------ persistence
 
@@ -74,8 +75,7 @@ class FittedChain:
             "config": {k: v for k, v in self.config.__dict__.items() if k != "extra"},
             "flag_threshold": self.flag_threshold,
             "has_baseline": self.baseline is not None,
-            "ablation_kind": type(self.ablation).__name__ if self.ablation is not None else None,
-            "hybrid_kind": type(self.hybrid).__name__ if self.hybrid is not None else None,
+            "tree_stages": [name for name in TREE_STAGES if getattr(self, name) is not None],
         }
         spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(
             f"{path}/chain"
@@ -84,17 +84,14 @@ class FittedChain:
         self.forest.save(spark, f"{path}/forest")
         if self.baseline is not None:
             self.baseline.save(spark, f"{path}/baseline")
-        if self.ablation is not None:
-            self.ablation.write().overwrite().save(f"{path}/ablation")
-        if self.hybrid is not None:
-            self.hybrid.write().overwrite().save(f"{path}/hybrid")
+        for name in meta["tree_stages"]:
+            getattr(self, name).save(spark, f"{path}/{name}")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FittedChain":
         meta = json.loads(spark.read.text(f"{path}/chain").first()["value"])
         cfg = dict(meta["config"])
         cfg["drop_columns"] = tuple(cfg["drop_columns"])
-        kinds = {"GBTClassificationModel": GBTClassificationModel, "RandomForestClassificationModel": RandomForestClassificationModel}
         chain = FittedChain(
             config=RunConfig(**cfg),
             features=FeatureModel.load(spark, f"{path}/features"),
@@ -103,8 +100,6 @@ class FittedChain:
         )
         if meta.get("has_baseline"):
             chain.baseline = LinearModel.load(spark, f"{path}/baseline")
-        for stage in ("ablation", "hybrid"):
-            kind = meta.get(f"{stage}_kind")
-            if kind:
-                setattr(chain, stage, kinds[kind].load(f"{path}/{stage}"))
+        for name in meta["tree_stages"]:
+            setattr(chain, name, TreeClassifier.load(spark, f"{path}/{name}"))
         return chain

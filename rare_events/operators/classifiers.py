@@ -1,61 +1,15 @@
-"""Class-weighted classifiers on MLlib and the scoring helpers they share.
+"""Class counts and the weights that balance rare events.
 
-* Baseline: balanced logistic regression.  The objective
-  ``0.5 |w|^2 + sum_i s_i logloss_i`` (``s_i`` the balanced class weight,
-  intercept not penalised) is MLlib's weighted objective with
-  ``regParam = 1 / sum(s_i)`` and no internal standardisation.
-* Boosted trees: MLlib ``GBTClassifier`` with logistic loss, row and column
-  sampling, 256 histogram bins and the positive class weighted by
-  ``negatives / max(positives, 1)``.
-* Random forest: MLlib ``RandomForestClassifier`` with balanced weights.
-
-A row is predicted fraud exactly when its probability exceeds 0.5.
+* The baseline weighs a class by ``n / (2 n_class)``.
+* Boosted trees weigh positives by ``negatives / max(positives, 1)``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LABEL = "label"
-WEIGHT = "_w"
-VECTOR = "_x"
-
-
-@dataclass(frozen=True)
-class BoostingParams:
-    """Parameters of the class-weighted boosted-tree classifier."""
-
-    n_estimators: int = 350
-    max_depth: int = 5
-    learning_rate: float = 0.05
-    subsample: float = 0.9
-    colsample_bytree: float = 0.9
-    max_bins: int = 256
-    seed: int = 42
-
-
-@dataclass(frozen=True)
-class ForestParams:
-    """Parameters of the random-forest classifier (30 is MLlib's deepest tree)."""
-
-    n_estimators: int = 300
-    max_depth: int = 30
-    min_samples_leaf: int = 2
-    max_features: str = "sqrt"
-    max_bins: int = 256
-    seed: int = 42
 
 
 def class_counts(train: DataFrame, label: str = LABEL) -> tuple[int, int]:
@@ -74,90 +28,3 @@ def balanced_weight(neg: int, pos: int, label: str = LABEL) -> Column:
 def boosting_weight(neg: int, pos: int, label: str = LABEL) -> Column:
     """1 for negatives; ``negatives / max(positives, 1)`` for positives."""
     return F.when(F.col(label) == 1, F.lit(neg / max(pos, 1))).otherwise(F.lit(1.0))
-
-
-def as_training_frame(df: DataFrame, features: str, weight: Column | None) -> DataFrame:
-    """``_x`` (vector), ``label`` (double) and ``_w`` columns for MLlib."""
-    out = df.select(
-        array_to_vector(F.col(features)).alias(VECTOR),
-        F.col(LABEL).cast("double").alias(LABEL),
-        (weight if weight is not None else F.lit(1.0)).alias(WEIGHT),
-    )
-    return out
-
-
-def fit_boosted_trees(train: DataFrame, features: str = "features", params: BoostingParams = BoostingParams()):
-    """Class-weighted gradient-boosted trees (logistic loss)."""
-    neg, pos = class_counts(train)
-    frame = as_training_frame(train, features, boosting_weight(neg, pos)).cache()
-    gbt = GBTClassifier(
-        featuresCol=VECTOR,
-        labelCol=LABEL,
-        weightCol=WEIGHT,
-        maxIter=params.n_estimators,
-        maxDepth=params.max_depth,
-        stepSize=params.learning_rate,
-        subsamplingRate=params.subsample,
-        featureSubsetStrategy=str(params.colsample_bytree) if params.colsample_bytree < 1 else "all",
-        maxBins=params.max_bins,
-        seed=params.seed,
-        lossType="logistic",
-        cacheNodeIds=True,
-        checkpointInterval=10,
-    )
-    model = gbt.fit(frame)
-    frame.unpersist()
-    return model
-
-
-def fit_random_forest(train: DataFrame, features: str = "features", params: ForestParams = ForestParams()):
-    """Random forest with balanced class weights (applied to every bootstrap sample)."""
-    neg, pos = class_counts(train)
-    frame = as_training_frame(train, features, balanced_weight(neg, pos)).cache()
-    rf = RandomForestClassifier(
-        featuresCol=VECTOR,
-        labelCol=LABEL,
-        weightCol=WEIGHT,
-        numTrees=params.n_estimators,
-        maxDepth=params.max_depth,
-        minInstancesPerNode=params.min_samples_leaf,
-        featureSubsetStrategy=params.max_features,
-        maxBins=params.max_bins,
-        seed=params.seed,
-        bootstrap=True,
-        cacheNodeIds=True,
-        checkpointInterval=10,
-    )
-    model = rf.fit(frame)
-    frame.unpersist()
-    return model
-
-
-def predict(model, df: DataFrame, features: str = "features") -> DataFrame:
-    """Append ``predicted_probability`` (positive class) and ``predicted_label`` (probability > 0.5)."""
-    model = model.copy()
-    model.setFeaturesCol(VECTOR)
-    for name in ("setPredictionCol", "setRawPredictionCol", "setProbabilityCol"):
-        if hasattr(model, name):
-            getattr(model, name)({"setPredictionCol": "_pred", "setRawPredictionCol": "_raw", "setProbabilityCol": "_prob"}[name])
-    with_vec = df.withColumn(VECTOR, array_to_vector(F.col(features)))
-    scored = model.transform(with_vec)
-    p = vector_to_array(F.col("_prob"))[1]
-    return scored.withColumns(
-        {"predicted_probability": p, "predicted_label": (p > F.lit(0.5)).cast("int")}
-    ).drop(VECTOR, "_pred", "_raw", "_prob")
-
-
-MODEL_CLASSES = {
-    "logistic": LogisticRegressionModel,
-    "boosted_trees": GBTClassificationModel,
-    "random_forest": RandomForestClassificationModel,
-}
-
-
-def classifier_name(model) -> str:
-    return {
-        GBTClassificationModel: "GBTClassifier",
-        RandomForestClassificationModel: "RandomForestClassifier",
-        LogisticRegressionModel: "LogisticRegression",
-    }.get(type(model), type(model).__name__)

@@ -1,12 +1,10 @@
 """Tree ensembles as node tables, and the vectorised tree kernels that use them.
 
-An MLlib ensemble is saved once; its ``data`` folder is Parquet with one row
-per node (``treeID``, ``nodeData``: id, prediction, impurityStats,
-leftChild, rightChild, gain, split).  We turn it into dense per-tree NumPy
-arrays: feature, threshold (rows ``<= threshold`` go left), children, leaf
-value and cover (the node's weighted training count).  The arrays are
-bounded by trees x nodes, independent of the data, and are broadcast to
-the Python workers that score or explain rows batch by batch.
+An ensemble is a table with one row per node: feature, threshold (rows
+``<= threshold`` go left), children, leaf value, cover (the node's weighted
+training count) and gain.  It is saved as Parquet and kept as per-tree NumPy
+arrays, which are broadcast to the Python workers that score or explain rows
+batch by batch.
 
 TreeSHAP follows Lundberg, Erion and Lee (2018), path-dependent variant.  The
 recursion visits the same nodes for every row - only which child is "hot"
@@ -40,6 +38,17 @@ class TreeEnsemble:
     scale: float = 1.0
     n_features: int = 0
 
+    @staticmethod
+    def from_nodes(tree: np.ndarray, node: np.ndarray, columns: dict[str, np.ndarray], n_features: int, scale: float = 1.0) -> "TreeEnsemble":
+        """Arrays from one value per node; ``tree`` and ``node`` number them from 0, roots first."""
+        shape = (int(tree.max()) + 1, int(node.max()) + 1)
+        filled = {}
+        for name, values in columns.items():
+            whole = name in ("feature", "left", "right")
+            filled[name] = np.full(shape, -1, np.int64) if whole else np.zeros(shape)
+            filled[name][tree, node] = values
+        return TreeEnsemble(**filled, weights=np.ones(shape[0]), scale=scale, n_features=n_features)
+
     @property
     def trees(self) -> int:
         return self.feature.shape[0]
@@ -163,65 +172,6 @@ def _tree_shap(x, feature, threshold, left, right, value, cover, phi, scale):
     recurse(0, [], [], [], [], 1.0, np.ones(rows), -1)
 
 
-# ---------------------------------------------------------------- from MLlib
-
-
-def node_table(spark: SparkSession, model, path: str) -> DataFrame:
-    """Save an MLlib tree model and read its nodes back: ``tree_id, node_id, ...`` (one row per node)."""
-    model.write().overwrite().save(path)
-    data = spark.read.parquet(f"{path}/data")
-    tree = F.col("treeID") if "treeID" in data.columns else F.lit(0)
-    # Ensembles nest each node in ``nodeData``; a single tree stores the fields at the top level.
-    n = "nodeData." if "nodeData" in data.columns else ""
-    return data.select(
-        tree.cast("int").alias("tree_id"),
-        F.col(f"{n}id").alias("node_id"),
-        F.col(f"{n}prediction").alias("value"),
-        F.get(F.col(f"{n}impurityStats"), 0).alias("cover"),
-        F.col(f"{n}gain").alias("gain"),
-        F.col(f"{n}leftChild").alias("left"),
-        F.col(f"{n}rightChild").alias("right"),
-        F.col(f"{n}split.featureIndex").alias("feature"),
-        F.get(F.col(f"{n}split.leftCategoriesOrThreshold"), 0).alias("threshold"),
-    )
-
-
-def ensemble_from_nodes(rows, weights, scale: float, n_features: int, feature_map=None) -> TreeEnsemble:
-    """Dense arrays from node-table rows; ``feature_map[t]`` maps a tree's feature index to the full vector."""
-    frame = pd.DataFrame([r.asDict() for r in rows])
-    trees = int(frame["tree_id"].max()) + 1
-    width = int(frame["node_id"].max()) + 1
-    shape = (trees, width)
-    feature = np.full(shape, -1, dtype=np.int64)
-    threshold = np.zeros(shape)
-    left = np.full(shape, -1, dtype=np.int64)
-    right = np.full(shape, -1, dtype=np.int64)
-    value = np.zeros(shape)
-    cover = np.zeros(shape)
-    gain = np.zeros(shape)
-    t = frame["tree_id"].to_numpy()
-    nd = frame["node_id"].to_numpy()
-    is_leaf = frame["left"].to_numpy() < 0
-    feat = frame["feature"].to_numpy().astype(np.int64)
-    if feature_map is not None:
-        feat = np.array([feature_map[ti][fi] if not lf else -1 for ti, fi, lf in zip(t, feat, is_leaf)])
-    feature[t, nd] = np.where(is_leaf, -1, feat)
-    threshold[t, nd] = frame["threshold"].fillna(0.0).to_numpy()
-    left[t, nd] = frame["left"].to_numpy()
-    right[t, nd] = frame["right"].to_numpy()
-    value[t, nd] = frame["value"].to_numpy()
-    cover[t, nd] = frame["cover"].to_numpy()
-    gain[t, nd] = np.where(is_leaf, 0.0, frame["gain"].to_numpy())
-    return TreeEnsemble(feature, threshold, left, right, value, cover, gain, np.asarray(weights, dtype=float),
-                        scale, n_features)
-
-
-def gbt_ensemble(spark: SparkSession, model, path: str) -> TreeEnsemble:
-    """Node arrays of an MLlib GBT classifier; its log-odds margin is ``2 * sum_t w_t f_t(x)``."""
-    rows = node_table(spark, model, path).collect()
-    return ensemble_from_nodes(rows, model.treeWeights, 2.0, model.numFeatures)
-
-
 def gain_importance(ensemble: TreeEnsemble) -> np.ndarray:
     """Mean gain per split of each feature, normalised to sum 1 (unused features 0)."""
     nf = ensemble.n_features
@@ -229,7 +179,7 @@ def gain_importance(ensemble: TreeEnsemble) -> np.ndarray:
     count = np.zeros(nf)
     inner = ensemble.feature >= 0
     feats = ensemble.feature[inner]
-    gains = (ensemble.gain * ensemble.cover)[inner]
+    gains = ensemble.gain[inner]
     np.add.at(total, feats, gains)
     np.add.at(count, feats, 1.0)
     mean = np.divide(total, count, out=np.zeros(nf), where=count > 0)
@@ -254,6 +204,46 @@ def margin_column(spark: SparkSession, ensemble: TreeEnsemble, features: Column)
     return margin(features)
 
 
+NODE_COLUMNS = ("feature", "threshold", "left", "right", "value", "cover", "gain")
+
+
+@dataclass
+class TreeClassifier:
+    """A binary classifier of trees: the margin is a log-odds value, or else the probability itself."""
+
+    ensemble: TreeEnsemble
+    name: str
+    log_odds: bool
+
+    def margin_column(self, spark: SparkSession, features: Column) -> Column:
+        return margin_column(spark, self.ensemble, features)
+
+    def probability_column(self, spark: SparkSession, features: Column) -> Column:
+        margin = self.margin_column(spark, features)
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) if self.log_odds else margin
+
+    def predict(self, df: DataFrame, features: str) -> DataFrame:
+        """Append ``predicted_probability`` (positive class) and ``predicted_label`` (probability > 0.5)."""
+        out = df.withColumn("predicted_probability", self.probability_column(df.sparkSession, F.col(features)))
+        return out.withColumn("predicted_label", (F.col("predicted_probability") > F.lit(0.5)).cast("int"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        e = self.ensemble
+        tree, node = np.nonzero((e.feature >= 0) | (e.cover > 0))
+        nodes = pd.DataFrame({"tree": tree, "node": node, **{c: getattr(e, c)[tree, node] for c in NODE_COLUMNS}})
+        spark.createDataFrame(nodes).write.mode("overwrite").parquet(f"{path}/nodes")
+        facts = (self.name, self.log_odds, float(e.scale), int(e.n_features))
+        spark.createDataFrame([facts], "name string, log_odds boolean, scale double, n_features int").write.mode("overwrite").json(f"{path}/classifier")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "TreeClassifier":
+        facts = spark.read.schema("name string, log_odds boolean, scale double, n_features int").json(f"{path}/classifier").first()
+        nodes = spark.read.parquet(f"{path}/nodes").toArrow().to_pandas()
+        columns = {c: nodes[c].to_numpy() for c in NODE_COLUMNS}
+        ensemble = TreeEnsemble.from_nodes(nodes["tree"].to_numpy(), nodes["node"].to_numpy(), columns, facts["n_features"], facts["scale"])
+        return TreeClassifier(ensemble, facts["name"], facts["log_odds"])
+
+
 SHAP_SCHEMA = T.StructType(
     [
         T.StructField("txn_id", T.LongType()),

@@ -12,7 +12,7 @@ recomputed.
 from __future__ import annotations
 
 import threading
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from rare_events.config import RunConfig
 from rare_events.functions.columns import clean_feature_name
 from rare_events.operators import anomaly, classifiers, explain, features, splitting, trees
+from rare_events.operators.boosting import SecondOrderModel, SecondOrderParams, TrainingSet, fit_boosters
 from rare_events.operators.chain import FittedChain
-from rare_events.operators.classifiers import BoostingParams, ForestParams
+from rare_events.operators.forest import ForestParams, fit_random_forest
 from rare_events.operators.linear import fit_newton_logistic
 from rare_events.plans import preparation as P
-from rare_events.session import checkpoint_dir, new_output_dir, stored
+from rare_events.session import new_output_dir, stored
 from rare_events.sources.sinks import write_table
 from rare_events.sources.tables import table_version
 from rare_events.workers import ship_package
@@ -40,7 +41,7 @@ class TrainingRun:
     spark: SparkSession
     data_dir: str
     config: RunConfig
-    boosting: BoostingParams
+    boosting: SecondOrderParams
     split: DataFrame
     prepared: DataFrame
     chain: FittedChain
@@ -56,27 +57,38 @@ class TrainingRun:
         return self.prepared.where(F.col("split") == "test")
 
     def model(self, name: str):
-        """Fit (once) and return ``baseline``, ``ablation``, ``hybrid`` or ``forest_classifier``."""
+        """Fit (once) and return ``baseline``, ``ablation``, ``hybrid``, ``forest`` or ``hybrid_forest``."""
         with self._lock:
             if name not in self._models:
-                self._models[name] = self._fit(name)
+                self._fit(name)
             model = self._models[name]
         if name in ("baseline", "ablation", "hybrid"):
             setattr(self.chain, name, model)
         return model
 
-    def _fit(self, name: str):
-        train = self.train
+    def _fit(self, name: str) -> None:
         if name == "baseline":
-            neg, pos = classifiers.class_counts(train)
-            return fit_newton_logistic(train, "features", "label", classifiers.balanced_weight(neg, pos), lam=1.0)
-        if name == "ablation":
-            return classifiers.fit_boosted_trees(train, "features", self.boosting)
-        if name == "hybrid":
-            return classifiers.fit_boosted_trees(train, "hybrid_features", self.boosting)
-        if name == "forest_classifier":
-            return classifiers.fit_random_forest(train, "features", ForestParams(seed=self.config.seed))
-        raise KeyError(name)
+            weight = classifiers.balanced_weight(*self.class_counts())
+            self._models[name] = fit_newton_logistic(self.train, "features", "label", weight, lam=1.0)
+        elif name in ("ablation", "hybrid"):
+            # The two differ in their columns only, so they grow together.
+            self._models |= zip(("ablation", "hybrid"), self.boosters(self.boosting, ("features", "hybrid_features")))
+        elif name in ("forest", "hybrid_forest"):
+            self._models[name] = fit_random_forest(TrainingSet(self.train, model_column(name)), ForestParams(seed=self.config.seed))
+        else:
+            raise KeyError(name)
+
+    def class_counts(self) -> tuple[int, int]:
+        if "class_counts" not in self._models:
+            self._models["class_counts"] = classifiers.class_counts(self.train)
+        return self._models["class_counts"]
+
+    def training_set(self, column: str) -> TrainingSet:
+        """The train rows with the weights that boosted trees use."""
+        return TrainingSet(self.train, column, weight=classifiers.boosting_weight(*self.class_counts()))
+
+    def boosters(self, params: SecondOrderParams, columns: tuple[str, ...]) -> list[SecondOrderModel]:
+        return fit_boosters([self.training_set(c) for c in columns], [(i, params) for i in range(len(columns))])
 
     def fitted_chain(self) -> FittedChain:
         for name in ("baseline", "ablation", "hybrid"):
@@ -88,23 +100,19 @@ class TrainingRun:
         model = self.model(name)
         if name == "baseline":
             return model.transform(self.test, "features")
-        column = "hybrid_features" if name == "hybrid" else "features"
-        return classifiers.predict(model, self.test, column)
+        return model.predict(self.test, model_column(name))
 
-    def hybrid_ensemble(self) -> trees.TreeEnsemble:
-        """Node arrays of the hybrid model (saved once under the checkpoint folder)."""
-        with self._lock:
-            if "hybrid_nodes" not in self._models:
-                path = f"{checkpoint_dir(self.spark).rstrip('/')}/models/hybrid-{id(self)}"
-                self._models["hybrid_nodes"] = trees.gbt_ensemble(self.spark, self.model("hybrid"), path)
-            return self._models["hybrid_nodes"]
+
+def model_column(name: str) -> str:
+    """The feature column a model reads."""
+    return "hybrid_features" if name.startswith("hybrid") else "features"
 
 
-def build_run(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT, boosting: BoostingParams | None = None,
+def build_run(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT, boosting: SecondOrderParams | None = None,
               rows: DataFrame | None = None) -> TrainingRun:
     """Split, fit the preprocessing and the forest on train rows, and prepare both parts."""
     ship_package(spark)
-    boosting = boosting or BoostingParams(seed=config.seed)
+    boosting = boosting or SecondOrderParams(seed=config.seed)
     if rows is None:
         split = P.split_rows(spark, data_dir, config)
     else:
@@ -125,7 +133,7 @@ def build_run(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT, b
 
 
 def training_run(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT,
-                 boosting: BoostingParams | None = None) -> TrainingRun:
+                 boosting: SecondOrderParams | None = None) -> TrainingRun:
     """The shared run of this session, folder and configuration.
 
     Built on first use, and again when the transactions have changed since.
@@ -183,23 +191,32 @@ def boosted_trees_fit(spark: SparkSession, data_dir: str, config: RunConfig = DE
 
 def random_forest_fit(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
     """Test predictions of the balanced random forest."""
-    return _predictions(training_run(spark, data_dir, config), "forest_classifier")
+    return _predictions(training_run(spark, data_dir, config), "forest")
 
 
-def hybrid_model_fit(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT,
-                     output_dir: str | None = None) -> DataFrame:
-    """Test predictions of the hybrid classifier, with anomaly columns; the fitted chain is saved."""
-    run = training_run(spark, data_dir, config)
-    scored = run.scored_test("hybrid")
-    out = output_dir or new_output_dir(spark, "hybrid_model")
-    run.chain.hybrid = run.model("hybrid")
-    run.chain.save(spark, f"{out}/chain")
+def _hybrid_predictions(run: TrainingRun, name: str, out: str) -> DataFrame:
+    """Test predictions of a hybrid model with its anomaly columns; the chain that ends in it is saved."""
+    scored = run.scored_test(name)
+    chain = replace(run.chain, hybrid=run.model(name))
+    chain.save(run.spark, f"{out}/chain")
     return scored.select(
         "txn_id", "predicted_probability", "predicted_label", "anomaly_score", "anomaly_flag",
-        F.lit(run.chain.hybrid_label()).alias("model_label"),
+        F.lit(chain.hybrid_label()).alias("model_label"),
     )
 
 
+def hybrid_model_fit(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT,
+                     output_dir: str | None = None) -> DataFrame:
+    """Test predictions of the boosted hybrid model, with anomaly columns; the fitted chain is saved."""
+    return _hybrid_predictions(training_run(spark, data_dir, config), "hybrid", output_dir or new_output_dir(spark, "hybrid_model"))
+
+
+def hybrid_forest_fit(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT,
+                      output_dir: str | None = None) -> DataFrame:
+    """Test predictions of the hybrid model whose classifier is the random forest; the fitted chain is saved."""
+    return _hybrid_predictions(training_run(spark, data_dir, config), "hybrid_forest", output_dir or new_output_dir(spark, "hybrid_forest"))
+
+
 def importance_frame(spark: SparkSession, names: list[str], values) -> DataFrame:
     rows = [(n, float(v)) for n, v in zip(names, values)]
     frame = spark.createDataFrame(rows, "feature string, importance double")
@@ -210,11 +227,12 @@ def gain_importance(spark: SparkSession, data_dir: str, config: RunConfig = DEFA
                     output_dir: str | None = None) -> DataFrame:
     """Normalised mean split gain of every hybrid-model feature, highest first; written as CSV."""
     run = training_run(spark, data_dir, config)
-    ens = run.hybrid_ensemble()
+    ens = run.model("hybrid").ensemble
     table = importance_frame(spark, run.chain.hybrid_feature_names, trees.gain_importance(ens))
     out = output_dir or new_output_dir(spark, "importance")
-    write_table(table, f"{out}/hybrid_feature_importance", sort_by=["importance", "feature"])
-    return table.orderBy(F.col("importance").desc(), "feature")
+    table = table.orderBy(F.col("importance").desc(), "feature")
+    write_table(table, f"{out}/hybrid_feature_importance")
+    return table
 
 
 def tree_shap_values(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT,
@@ -223,7 +241,7 @@ def tree_shap_values(spark: SparkSession, data_dir: str, config: RunConfig = DEF
     from rare_events.operators.splitting import capped_sample
 
     run = training_run(spark, data_dir, config)
-    ens = run.hybrid_ensemble()
+    ens = run.model("hybrid").ensemble
     rows = capped_sample(run.test, sample_size, config.seed)
     long = trees.shap_rows(spark, ens, rows, "hybrid_features")
     names = spark.createDataFrame(list(enumerate(run.chain.hybrid_feature_names)), "feature_index int, feature string")
@@ -242,9 +260,9 @@ def permutation_importance(spark: SparkSession, data_dir: str, config: RunConfig
     names = run.chain.hybrid_feature_names
 
     def score(df: DataFrame) -> DataFrame:
-        return classifiers.predict(model, df, "hybrid_features")
+        return model.predict(df, "hybrid_features")
 
-    used = [i for i, gain in enumerate(model.featureImportances.toArray()) if gain > 0]
+    used = [i for i, gain in enumerate(trees.gain_importance(model.ensemble)) if gain > 0]
     imp = explain.permutation_importance(rows, score, "hybrid_features", used, repeats, config.seed)
     lookup = spark.createDataFrame(list(enumerate(names)), "feature_index int, feature string")
     # A feature that the model never reads has no effect.
@@ -271,18 +289,14 @@ def pca_projection(spark: SparkSession, data_dir: str, config: RunConfig = DEFAU
 def regularised_boosting_fit(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT,
                              params=None) -> DataFrame:
     """Test predictions of the second-order booster with leaf regularisation and minimum child weight."""
-    from rare_events.operators.boosting import SecondOrderParams, fit_second_order
-
     run = training_run(spark, data_dir, config)
     params = params or SecondOrderParams(seed=config.seed)
+    if params == run.boosting:
+        return _predictions(run, "ablation")
     with run._lock:
-        key = ("regularised", params)
-        if key not in run._models:
-            neg, pos = classifiers.class_counts(run.train)
-            run._models[key] = fit_second_order(
-                run.train, "features", "label", classifiers.boosting_weight(neg, pos), params
-            )
-        model = run._models[key]
+        if params not in run._models:
+            run._models[params] = run.boosters(params, ("features",))[0]
+        model = run._models[params]
     return model.predict(run.test, "features").select("txn_id", "predicted_probability", "predicted_label")
 
 

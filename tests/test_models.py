@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from rare_events.operators import anomaly, classifiers, explain, trees
 from rare_events.operators.boosting import SecondOrderParams, TrainingSet, fit_boosters, fit_second_order
 from rare_events.operators.chain import FittedChain
-from rare_events.operators.classifiers import BoostingParams
 from rare_events.operators.linear import fit_newton_logistic
 from rare_events.operators.resample import smote
 from rare_events.plans import modelling as Mo
@@ -25,7 +24,7 @@ from rare_events.workers import ship_package
 @pytest.fixture(scope="module")
 def run(spark, sf001):
     ship_package(spark)
-    return Mo.build_run(spark, sf001, boosting=BoostingParams(n_estimators=5))
+    return Mo.build_run(spark, sf001, boosting=SecondOrderParams(n_estimators=5))
 
 
 def test_newton_matches_numpy(spark, run):
@@ -89,7 +88,7 @@ def _brute_shap(ens, x, t):
 
 
 def test_tree_shap_is_exact(spark, run):
-    ens = run.hybrid_ensemble()
+    ens = run.model("hybrid").ensemble
     x = np.stack(run.test.select("hybrid_features").limit(5).toPandas().hybrid_features.to_numpy())
     phi = ens.shap_numpy(x)
     assert np.allclose(phi.sum(axis=1) + ens.expected_value(), ens.margin_numpy(x), rtol=1e-6, atol=1e-9)
@@ -227,3 +226,12 @@ def test_multiseed_study_shape(spark, sf001):
         denom = 2 * r["tp"] + r["fp"] + r["fn"]
         assert abs(r["f1"] - (2 * r["tp"] / denom if denom else 0.0)) < 1e-12
         assert 0.0 <= r["pr_auc"] <= 1.0
+
+
+def test_boosters_grow_alike_in_tasks_and_in_passes(spark, run):
+    fits = [(0, SecondOrderParams(n_estimators=4, max_depth=4)), (1, SecondOrderParams(n_estimators=3, max_depth=2, seed=1))]
+    sets = [run.training_set("features"), run.training_set("hybrid_features")]
+    for whole, passed in zip(fit_boosters(sets, fits), fit_boosters(sets, fits, task_bytes=0)):
+        assert (whole.ensemble.feature == passed.ensemble.feature).all()
+        assert np.allclose(whole.ensemble.threshold, passed.ensemble.threshold)
+        assert np.allclose(whole.ensemble.value, passed.ensemble.value)
