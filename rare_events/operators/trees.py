@@ -244,14 +244,6 @@ class TreeClassifier:
         return TreeClassifier(ensemble, facts["name"], facts["log_odds"])
 
 
-SHAP_SCHEMA = T.StructType(
-    [
-        T.StructField("txn_id", T.LongType()),
-        T.StructField("feature_index", T.IntegerType()),
-        T.StructField("shap_value", T.DoubleType()),
-        T.StructField("feature_value", T.DoubleType()),
-    ]
-)
 
 
 def shap_rows(spark: SparkSession, ensemble: TreeEnsemble, df: DataFrame, features: str = "features",
@@ -272,11 +264,11 @@ def shap_rows(spark: SparkSession, ensemble: TreeEnsemble, df: DataFrame, featur
             rows, nf = phi.shape
             yield pd.DataFrame(
                 {
-                    "txn_id": np.repeat(pdf[key].to_numpy(), nf),
+                    key: np.repeat(pdf[key].to_numpy(), nf),
                     "feature_index": np.tile(np.arange(nf, dtype=np.int32), rows),
                     "shap_value": phi.ravel(),
                     "feature_value": x.ravel(),
                 }
             )
 
-    return df.select(F.col(key).cast("long").alias(key), features).mapInPandas(explain, SHAP_SCHEMA)
+    return df.select(F.col(key).cast("long").alias(key), features).mapInPandas(explain, f"{key} long, feature_index int, shap_value double, feature_value double")

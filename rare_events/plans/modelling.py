@@ -45,6 +45,7 @@ class TrainingRun:
     split: DataFrame
     prepared: DataFrame
     chain: FittedChain
+    saved: dict[str, str] = field(default_factory=dict)  # folders of what was saved from this run
     _models: dict = field(default_factory=dict)
     _lock: threading.RLock = field(default_factory=threading.RLock)
 

@@ -158,38 +158,50 @@ def clean_input(df: DataFrame, target: str = "Class") -> DataFrame:
     return null_missing_markers(nan_to_null(df))
 
 
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+NUMBER = r"(?i)^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)$"
+
+
 def _text_type(c: Column) -> Column:
-    """The narrowest type name that every non-null text of the column fits."""
+    """The narrowest type name that every non-null text of the column fits; dates stay text."""
     def all_fit(fits: Column) -> Column:
         return F.count_if(c.isNotNull() & ~fits) == 0
 
     return (
         F.when(F.count(c) == 0, "string")
+        .when(all_fit(c.rlike(WHOLE_NUMBER) & c.try_cast("bigint").isNotNull()), "bigint")
+        .when(all_fit(c.rlike(NUMBER)), "double")
         .when(all_fit(F.lower(c).isin("true", "false")), "boolean")
-        .when(all_fit(c.try_cast("bigint").isNotNull()), "bigint")
-        .when(all_fit(c.try_cast("double").isNotNull()), "double")
         .otherwise("string")
     )
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV file of transactions; missing markers become NULL in every column.
+def _breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field may hold a line break: then some line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_csv(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """A headed CSV file with its own columns, typed by their values; missing markers become NULL.
 
-    Known columns get their usual type; one pass over the file types the others.
-    Dots in column names become underscores, since Spark reads them as field access.
+    Text is kept as it stands, quoted line breaks included.  Only files that have
+    such breaks are read by one task each; all others are split.  Dots in column
+    names become underscores, since Spark reads them as field access.  A missing
+    ``target`` column fails before any value is read.
     """
-    raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", _breaks_in_fields(spark, path))
+    raw = reader.csv(path)
     text = null_missing_markers(raw.toDF(*[c.replace(".", "_") for c in raw.columns]))
-    types = {f.name: f.dataType.simpleString() for f in TRANSACTIONS_SCHEMA.fields if f.name in text.columns}
-    others = [c for c in text.columns if c not in types]
-    if others:
-        types |= text.agg(*[_text_type(F.col(c)).alias(c) for c in others]).first().asDict()
+    if target is not None:
+        require_column(text, target)
+    types = text.agg(*[_text_type(F.col(c)).alias(c) for c in text.columns]).first()
     return text.select(*[F.col(c).cast(types[c]).alias(c) for c in text.columns])
 
 
-def import_csv(spark: SparkSession, path: str, data_dir: str) -> None:
-    """Write a CSV file as the transactions table of ``data_dir``; fails if there is one already."""
-    read_csv(spark, path).write.parquet(table_path(data_dir, "card_transactions"))
+def import_csv(spark: SparkSession, path: str, data_dir: str, target: str | None = None) -> None:
+    """Write a CSV file as the labelled table of ``data_dir``; fails if there is one already."""
+    read_csv(spark, path, target).write.parquet(table_path(data_dir, "card_transactions"))
 
 
 def load_transactions(spark: SparkSession, data_dir: str, target: str = "Class") -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import rows_of_spark
 from rare_events.plans import preparation as P
-from rare_events.sources.tables import import_csv, load_transactions, read_table, table_version
+from rare_events.sources.tables import import_csv, load_transactions, read_csv, read_table, table_version
 
 
 def test_csv_gives_the_rows_of_parquet(spark, sf0001, out_dir):
@@ -18,18 +18,32 @@ def test_csv_gives_the_rows_of_parquet(spark, sf0001, out_dir):
     assert rows_of_spark(load_transactions(spark, f"{out_dir}/data")) == rows_of_spark(table)
 
 
-def test_csv_types_of_unknown_columns(spark, out_dir):
+def test_csv_types_follow_the_values(spark, out_dir):
     with open(f"{out_dir}/small.csv", "w") as f:
         f.write("Class,count,ratio,seen,note.text,none\n1,3,0.5,TRUE,a,NA\n0,NA,2,false,7,\n")
     import_csv(spark, f"{out_dir}/small.csv", f"{out_dir}/data")
     table = read_table(spark, f"{out_dir}/data", "card_transactions")
     assert "note_text" in table.columns
-    assert [t for _, t in table.dtypes] == ["string", "bigint", "double", "boolean", "string", "string"]
+    assert [t for _, t in table.dtypes] == ["bigint", "bigint", "double", "boolean", "string", "string"]
     assert [tuple(r) for r in table.orderBy("Class").collect()] == [
-        ("0", None, 2.0, False, "7", None), ("1", 3, 0.5, True, "a", None)
+        (0, None, 2.0, False, "7", None), (1, 3, 0.5, True, "a", None)
     ]
 
 
+def test_quoted_text_is_kept_and_types_follow_the_values(spark, out_dir):
+    # Made-up cells: line breaks, quotes, markers, and text that only looks like numbers.
+    with open(f"{out_dir}/odd.csv", "w", newline="") as f:
+        f.write('returned,note,code,amount,day,big\n')
+        f.write('yes,"one\ntwo, ""three"" \\",1d,1.0,2020-01-01,1\n no,"NA", x ,7e-1,2020-01-02,99999999999999999999\n')
+    table = read_csv(spark, f"{out_dir}/odd.csv", "returned")
+    assert [t for _, t in table.dtypes] == ["string", "string", "string", "double", "string", "double"]
+    assert [tuple(r) for r in table.orderBy(table.returned.desc()).collect()] == [
+        ("yes", 'one\ntwo, "three" \\', "1d", 1.0, "2020-01-01", 1.0), (" no", None, " x ", 0.7, "2020-01-02", 1e20),
+    ]
+    with pytest.raises(KeyError, match="Class"):
+        read_csv(spark, f"{out_dir}/odd.csv", "Class")
+
+
 def test_extra_column_is_kept_and_missing_target_named(spark, sf0001, out_dir):
     raw = read_table(spark, sf0001, "card_transactions")
     raw.withColumn("region", raw["channel"]).write.parquet(f"{out_dir}/extra/card_transactions.parquet")
