@@ -14,14 +14,19 @@ words forwards and backwards: together they cover every maximal repeated run.
 Defined results: null and empty texts have no lines; blank lines are skipped in
 comparisons and always stay; lines are compared byte by byte; the first occurrence
 is the one with the smallest id, then the smallest line number; rows with a null
-id stay as they are.
+id stay as they are.  Rows that share an id are documents of their own if their texts
+differ; equal ones count as one document and all get its result.
+
+A line that many documents share would send them all to one task.  Groups with more
+than a thousandth of all positions are at most a thousand, so their first occurrences
+are broadcast; only the other groups are joined by a shuffle.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rare_events.llm import words
@@ -29,6 +34,15 @@ from rare_events.llm.scratch import Scratch
 from rare_events.workers import ship_package
 
 
+MOST_FREQUENT = 1000
+DOCUMENT = "struct<id:long,text:long>"
+
+
+def document(id_col: str, text_col: str) -> Column:
+    """What tells documents apart: the id, and a hash of the text."""
+    return F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text"))
+
+
 def _lines(min_words: int):
     def run(batches):
         for part in words.slices(batches, "text"):
@@ -48,48 +62,59 @@ def _lines(min_words: int):
             names = words.span_hashes(data, starts, ends)
             again = words.span_hashes(data[::-1], len(data) - ends, len(data) - starts)
             yield pa.RecordBatch.from_arrays([
-                part.column("doc_id").take(pa.array(doc)), pa.array(here - ranges[doc]), pa.array(breaks[starts] - breaks[offsets[doc]]),
+                part.column("doc").take(pa.array(doc)), pa.array(here - ranges[doc]), pa.array(breaks[starts] - breaks[offsets[doc]]),
                 pa.array(names.view(np.int64)), pa.array(again.view(np.int64)), pa.array(ahead.astype(np.int64)), pa.array(behind.astype(np.int64)),
-            ], ["doc_id", "i", "line", "a", "b", "ahead", "behind"])
+            ], ["doc", "i", "line", "a", "b", "ahead", "behind"])
     return run
 
 
-def _named(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _named(rows: DataFrame, keys: list[str], scratch: Scratch) -> DataFrame:
     """Positions whose keys occur more than once, with the first such position."""
-    first = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "i")).alias("first")).where("times > 1").drop("times")
-    return rows.join(first, keys)
+    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "i")).alias("first"))
+    groups = scratch.keep(groups.where("times > 1"), "groups")
+    often = (groups.agg(F.sum("times")).first()[0] or 0) / MOST_FREQUENT
+    frequent = F.broadcast(groups.where(F.col("times") > often).drop("times"))
+    few = rows.join(frequent, keys, "left_anti").join(groups.where(F.col("times") <= often).drop("times"), keys)
+    return rows.join(frequent, keys).unionByName(few)
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document that loses lines: ``doc_id, removed`` (line numbers from 0)."""
+    """One row per document that loses lines: ``doc`` (its id and the hash of its text) and ``removed`` (line numbers from 0)."""
     ship_package(docs.sparkSession)
     scratch = Scratch(docs.sparkSession, "line-runs")
-    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where(F.col("doc_id").isNotNull())
-    lines = scratch.keep(source.mapInArrow(_lines(min_words), "doc_id long, i long, line long, a long, b long, ahead long, behind long"), "lines")
-    name = (F.col("first.doc_id").alias("d"), F.col("first.i").alias("p"))
-    now = scratch.keep(_named(lines.select("doc_id", "i", "a", "b"), ["a", "b"]).select(F.lit(0).alias("level"), "doc_id", "i", *name), "names")
+    source = docs.where(F.col(id_col).isNotNull()).select(document(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
+    lines = scratch.keep(source.mapInArrow(_lines(min_words), f"doc {DOCUMENT}, i long, line long, a long, b long, ahead long, behind long"), "lines")
+    repeated = lines.where("i = 0").groupBy("doc").count().where("count > 1").select("doc")
+    if not repeated.isEmpty():
+        again = lines.join(repeated, "doc").distinct()
+        lines = scratch.keep(lines.join(repeated, "doc", "left_anti").unionByName(again), "lines")
+    name = (F.col("first.doc").alias("d"), F.col("first.i").alias("p"))
+    now = scratch.keep(_named(lines.select("doc", "i", "a", "b"), ["a", "b"], scratch).select(F.lit(0).alias("level"), "doc", "i", *name), "names")
     levels = now
     for level in range(1, min_words.bit_length()):
-        right = now.select("doc_id", (F.col("i") - 2 ** (level - 1)).alias("i"), F.col("d").alias("e"), F.col("p").alias("q"))
-        pairs = now.drop("level").join(right, ["doc_id", "i"])
-        now = scratch.keep(_named(pairs, ["d", "p", "e", "q"]).select(F.lit(level).alias("level"), "doc_id", "i", *name), "names")
+        right = now.select("doc", (F.col("i") - 2 ** (level - 1)).alias("i"), F.col("d").alias("e"), F.col("p").alias("q"))
+        pairs = scratch.keep(now.drop("level").join(right, ["doc", "i"]), "pairs")
+        now = scratch.keep(_named(pairs, ["d", "p", "e", "q"], scratch).select(F.lit(level).alias("level"), "doc", "i", *name), "names")
+        scratch.drop(pairs)
         levels = levels.unionByName(now)
 
     stretches = F.explode(F.array(F.struct("i", F.col("ahead").alias("n")), F.struct((F.col("i") - F.col("behind") + 1).alias("i"), F.col("behind").alias("n"))))
-    tests = lines.select("doc_id", stretches.alias("s")).select("doc_id", "s.i", "s.n").where("n > 0").distinct()
+    tests = lines.select("doc", stretches.alias("s")).select("doc", "s.i", "s.n").where("n > 0").distinct()
     tests = tests.withColumn("level", F.floor(F.log2("n") + 1e-9).cast("int"))
-    tests = tests.join(levels, ["level", "doc_id", "i"]).withColumn("j", F.col("i") + F.col("n") - F.expr("shiftleft(1L, level)"))
-    tail = levels.select("level", "doc_id", F.col("i").alias("j"), F.col("d").alias("e"), F.col("p").alias("q"))
-    same = _named(tests.join(tail, ["level", "doc_id", "j"]), ["n", "d", "p", "e", "q"])
-    later = same.where((F.col("first.doc_id") != F.col("doc_id")) | (F.col("first.i") != F.col("i")))
-    gone = later.select("doc_id", F.explode(F.sequence(F.col("i"), F.col("i") + F.col("n") - 1)).alias("i")).distinct()
-    return gone.join(lines.select("doc_id", "i", "line"), ["doc_id", "i"]).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed"))
+    tests = tests.join(levels, ["level", "doc", "i"]).withColumn("j", F.col("i") + F.col("n") - F.expr("shiftleft(1L, level)"))
+    tail = levels.select("level", "doc", F.col("i").alias("j"), F.col("d").alias("e"), F.col("p").alias("q"))
+    same = _named(scratch.keep(tests.join(tail, ["level", "doc", "j"]), "stretches"), ["n", "d", "p", "e", "q"], scratch)
+    later = same.where((F.col("first.doc") != F.col("doc")) | (F.col("first.i") != F.col("i")))
+    gone = later.select("doc", F.explode(F.sequence(F.col("i"), F.col("i") + F.col("n") - 1)).alias("i")).distinct()
+    return gone.join(lines.select("doc", "i", "line"), ["doc", "i"]).groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """One row per document: ``doc_id, text`` without later copies of repeated runs, and ``removed``."""
-    removed = repeated_lines(docs, min_words).withColumnRenamed("doc_id", "_id")
-    joined = docs.select("doc_id", "text").join(removed, F.col("doc_id") == F.col("_id"), "left")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("removed", i.cast("long"))), "\n")
+    removed = repeated_lines(docs, min_words).withColumnRenamed("doc", "_doc")
+    joined = docs.select("doc_id", "text").join(removed, document("doc_id", "text") == F.col("_doc"), "left")
+    joined = joined.withColumn("_lines", F.when(F.col("removed").isNotNull(), F.split("text", "\n")))
+    numbers = F.array_except(F.sequence(F.lit(0).cast("long"), F.size("_lines").cast("long") - 1), "removed")
+    left = F.array_join(F.transform(numbers, lambda i: F.col("_lines")[i.cast("int")]), "\n")
     none = F.array().cast("array<long>")
     return joined.select("doc_id", F.when(F.col("removed").isNull(), F.col("text")).otherwise(left).alias("text"), F.coalesce("removed", none).alias("removed"))

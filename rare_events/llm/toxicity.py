@@ -13,7 +13,8 @@ hash of their ids; half of them weigh words and half turn weights into
 probabilities.  Everything else covers all documents and whole texts.
 
 Defined results: null and empty texts get the score of a text without telling
-words; without toxic and clean examples every score is 0.5.
+words; without toxic and clean examples every score is 0.5.  Rows are scored one by
+one, repeated ids included, and other columns play no part.
 """
 
 from __future__ import annotations
@@ -32,19 +33,23 @@ from rare_events.llm.quality import id_fold
 from rare_events.llm.scratch import Scratch
 from rare_events.workers import ship_package
 
-EXAMPLES, VOCABULARY = 20_000, 20_000
+EXAMPLES = 20_000
 #: Letters that signs are written for.
-LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
+LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t"}
 SEPARATORS = " .-_*"
 EDGE = 26
 #: Letters in a run: each is judged by the ones before it.
 RUN = 5
 RUNS, CONTEXTS = 27**RUN, 27 ** (RUN - 1)
 _SIGNS = re.escape("".join(LOOKALIKES))
-#: One letter at a time between separators, or a word with signs inside or a letter three times in a row.
+_FIRM = re.escape("".join(LOOKALIKES).replace("!", ""))
+#: One letter at a time between separators, or a word that has a sign, a separator between letters, or a
+#: letter three times in a row.  Quotes and brackets around a word and exclamation marks after it are not part of it.
 DISGUISED = re.compile(
-    rf"(?<![^\s])(?:[a-z{_SIGNS}][ .\-_*]){{2,}}[a-z{_SIGNS}](?![^\s.,;:?])"
-    rf"|(?<![^\s])(?=[a-z{_SIGNS}.\-_*]*[a-z])(?=[a-z.\-_*]*[{_SIGNS}.\-_*][{_SIGNS}.\-_*]?[a-z]|[{_SIGNS}a-z]*([a-z])\1\1)[a-z{_SIGNS}.\-_*]+"
+    rf"(?<![^\s\"'(\[{{<])(?:"
+    rf"(?:[a-z{_SIGNS}][ .\-_*]){{2,}}[a-z{_SIGNS}](?![^\s.,;:?])"
+    rf"|(?=[{_SIGNS}.\-_*]*[a-z])(?=[a-z.\-_*]*(?:[{_FIRM}]|!+[a-z{_FIRM}])|[a-z]+[.\-_*]+[a-z]|[a-z]*?([a-z])\1\1)"
+    rf"[a-z{_SIGNS}.\-_*]*[a-z{_FIRM}](?![a-z0-9]))"
 )
 _PLAIN = words.LOWER.copy()
 _PLAIN[[b for b in range(33, 127) if not chr(b).isalnum()]] = 32
@@ -230,7 +235,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, f
         weight = F.log(toxic / seen[0, 1]) - F.log(clean / seen[0, 0]) - 2 * F.sqrt(1 / toxic + 1 / clean)
         per_word = sample.where("half = 0").select("toxic", F.explode("names").alias("name")).groupBy("name")
         best = per_word.agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).select("name", weight.alias("w")).where("w > 1")
-        table = best.orderBy(F.desc("w"), "name").limit(VOCABULARY).toPandas().sort_values("name")
+        # no more words than the examples hold
+        table = best.toPandas().sort_values("name")
         known, weights = table["name"].to_numpy(np.uint64), table["w"].to_numpy()
 
         def weigh(batches):

@@ -35,3 +35,16 @@ def test_runs_match_brute_force(documents):
         assert set(r.removed) == want[r.doc_id], (r, texts[r.doc_id])
         assert r.text == (None if texts[r.doc_id] is None else "\n".join(l for n, l in enumerate(texts[r.doc_id].split("\n")) if n not in want[r.doc_id]))
     assert line_runs.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_repeated_ids_and_long_texts(documents):
+    shared = "\n".join(f"{c} {c} {c} {c}" for c in "abcdefghijklmnopqr")
+    # 100,000 lines that differ, around one shared run.
+    long = "\n".join([*map(str, range(50_000)), shared, *map(str, range(50_000, 100_000))])
+    docs = documents([shared, "x\ny", long]).unionByName(documents([shared])).unionByName(documents(["other\n" + shared, "x\ny"]))
+    got = sorted((r.doc_id, r.text, len(r.removed)) for r in line_runs.drop_repeated_lines(docs).collect())
+    # Of the two texts with id 0, either may hold the first occurrence; equal rows agree.
+    ones = [(text, gone) for i, text, gone in got if i == 0]
+    assert len(got) == 6 and len(ones) == 3 and sorted(gone for _, gone in ones) in ([0, 0, 18], [0, 18, 18])
+    assert [r for r in got if r[0] == 1] == [(1, "x\ny", 0)] * 2
+    assert [r for r in got if r[0] == 2] == [(2, "\n".join(map(str, range(100_000))), 18)]
