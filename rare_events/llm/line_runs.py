@@ -18,8 +18,8 @@ id stay as they are.  Rows that share an id are documents of their own if their
 differ; equal ones count as one document and all get its result.
 
 A line that many documents share would send them all to one task.  Groups with more
-than a thousandth of all positions are at most a thousand, so their first occurrences
-are broadcast; only the other groups are joined by a shuffle.
+than a thousandth of all positions are at most a thousand, so their names are
+broadcast and their positions dealt to many tasks.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from rare_events.llm.scratch import Scratch
 from rare_events.workers import ship_package
 
 
-MOST_FREQUENT = 1000
+MOST_FREQUENT, PARTS = 1000, 64
 DOCUMENT = "struct<id:long,text:long>"
 
 
@@ -68,14 +68,14 @@ def _lines(min_words: int):
     return run
 
 
-def _named(rows: DataFrame, keys: list[str], scratch: Scratch) -> DataFrame:
+def _named(rows: DataFrame, keys: list[str], often: int) -> DataFrame:
     """Positions whose keys occur more than once, with the first such position."""
-    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "i")).alias("first"))
-    groups = scratch.keep(groups.where("times > 1"), "groups")
-    often = (groups.agg(F.sum("times")).first()[0] or 0) / MOST_FREQUENT
-    frequent = F.broadcast(groups.where(F.col("times") > often).drop("times"))
-    few = rows.join(frequent, keys, "left_anti").join(groups.where(F.col("times") <= often).drop("times"), keys)
-    return rows.join(frequent, keys).unionByName(few)
+    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "i")).alias("first")).where("times > 1")
+    frequent = groups.where(F.col("times") > often).select(*keys, F.lit(True).alias("frequent"))
+    part = F.when(F.col("frequent"), F.pmod(F.hash("doc", "i"), F.lit(PARTS))).otherwise(0)
+    rows = rows.join(F.broadcast(frequent), keys, "left").withColumn("part", part).drop("frequent")
+    parts = F.when(F.col("times") > often, F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
+    return rows.join(groups.select(*keys, "first", F.explode(parts).alias("part")), [*keys, "part"]).drop("part")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -88,14 +88,14 @@ def repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
     if not repeated.isEmpty():
         again = lines.join(repeated, "doc").distinct()
         lines = scratch.keep(lines.join(repeated, "doc", "left_anti").unionByName(again), "lines")
+    often = lines.count() // MOST_FREQUENT
     name = (F.col("first.doc").alias("d"), F.col("first.i").alias("p"))
-    now = scratch.keep(_named(lines.select("doc", "i", "a", "b"), ["a", "b"], scratch).select(F.lit(0).alias("level"), "doc", "i", *name), "names")
+    now = scratch.keep(_named(lines.select("doc", "i", "a", "b"), ["a", "b"], often).select(F.lit(0).alias("level"), "doc", "i", *name), "names")
     levels = now
     for level in range(1, min_words.bit_length()):
         right = now.select("doc", (F.col("i") - 2 ** (level - 1)).alias("i"), F.col("d").alias("e"), F.col("p").alias("q"))
-        pairs = scratch.keep(now.drop("level").join(right, ["doc", "i"]), "pairs")
-        now = scratch.keep(_named(pairs, ["d", "p", "e", "q"], scratch).select(F.lit(level).alias("level"), "doc", "i", *name), "names")
-        scratch.drop(pairs)
+        pairs = now.drop("level").join(right, ["doc", "i"])
+        now = scratch.keep(_named(pairs, ["d", "p", "e", "q"], often).select(F.lit(level).alias("level"), "doc", "i", *name), "names")
         levels = levels.unionByName(now)
 
     stretches = F.explode(F.array(F.struct("i", F.col("ahead").alias("n")), F.struct((F.col("i") - F.col("behind") + 1).alias("i"), F.col("behind").alias("n"))))
@@ -103,7 +103,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
     tests = tests.withColumn("level", F.floor(F.log2("n") + 1e-9).cast("int"))
     tests = tests.join(levels, ["level", "doc", "i"]).withColumn("j", F.col("i") + F.col("n") - F.expr("shiftleft(1L, level)"))
     tail = levels.select("level", "doc", F.col("i").alias("j"), F.col("d").alias("e"), F.col("p").alias("q"))
-    same = _named(scratch.keep(tests.join(tail, ["level", "doc", "j"]), "stretches"), ["n", "d", "p", "e", "q"], scratch)
+    same = _named(tests.join(tail, ["level", "doc", "j"]), ["n", "d", "p", "e", "q"], often)
     later = same.where((F.col("first.doc") != F.col("doc")) | (F.col("first.i") != F.col("i")))
     gone = later.select("doc", F.explode(F.sequence(F.col("i"), F.col("i") + F.col("n") - 1)).alias("i")).distinct()
     return gone.join(lines.select("doc", "i", "line"), ["doc", "i"]).groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("removed"))

@@ -33,7 +33,7 @@ from rare_events.llm.quality import id_fold
 from rare_events.llm.scratch import Scratch
 from rare_events.workers import ship_package
 
-EXAMPLES = 20_000
+EXAMPLES, REMEMBERED = 20_000, 200_000
 #: Letters that signs are written for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t"}
 SEPARATORS = " .-_*"
@@ -91,6 +91,7 @@ class LetterModel:
 
     def __init__(self, runs: np.ndarray, counts: np.ndarray):
         self.levels = []
+        self.restored: dict[str, str] = {}  # what a task has decoded so far
         for size in range(1, RUN + 1):
             tables = []
             for names in (runs % 27**size, runs % 27**size // 27):
@@ -164,11 +165,19 @@ def restore(disguised: list[str], model: LetterModel) -> list[str]:
 def restored_words(column: pa.Array, model: LetterModel) -> tuple[np.ndarray, np.ndarray]:
     """Names of the distinct words of each restored text, and each text's range."""
     texts = [t.lower() for t in pc.fill_null(column, "").to_pylist()]
-    found = {m[0] for t in texts for m in DISGUISED.finditer(t)}
-    found = sorted(found)
-    clear = dict(zip(found, restore(found, model)))
+    matches = [[(m.end(), m[0]) for m in DISGUISED.finditer(t)] for t in texts]
+    found = {word for in_text in matches for _, word in in_text}
+    clear = model.restored
+    if len(clear) > REMEMBERED:
+        clear.clear()
+    found = sorted(found - clear.keys())
+    clear.update(zip(found, restore(found, model)))
     # the disguised form stays beside the restored one, so that no plain word is lost
-    texts = [DISGUISED.sub(lambda m: f"{m[0]} {clear[m[0]]}", t) for t in texts]
+    for i, in_text in enumerate(matches):
+        if in_text:
+            starts = [0, *(end for end, _ in in_text)]
+            pieces = [f"{texts[i][start:end]} {clear[word]}" for start, (end, word) in zip(starts, in_text)]
+            texts[i] = "".join([*pieces, texts[i][starts[-1] :]])
     return words.distinct_runs(pa.array(texts, pa.large_string()), 1, _PLAIN)
 
 
