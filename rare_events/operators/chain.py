@@ -53,6 +53,12 @@ class FittedChain:
     def hybrid_feature_names(self) -> list[str]:
         return [*self.features.feature_names, *HYBRID_EXTRA]
 
+    @property
+    def hybrid_source_columns(self) -> list[str]:
+        """The column that each hybrid feature was made from."""
+        categories = [s.name for s in self.features.categorical for _ in s.values]
+        return [*(s.name for s in self.features.numeric), *categories, *HYBRID_EXTRA]
+
     def hybrid_label(self) -> str:
         return "Hybrid IsolationForest + " + self.hybrid.name
 

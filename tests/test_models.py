@@ -15,7 +15,7 @@ from rare_events.operators import anomaly, classifiers, explain, trees
 from rare_events.operators.boosting import SecondOrderParams, TrainingSet, fit_boosters, fit_second_order
 from rare_events.operators.chain import FittedChain
 from rare_events.operators.linear import fit_newton_logistic
-from rare_events.operators.resample import smote
+from rare_events.operators.resample import nearest_neighbours, smote
 from rare_events.plans import modelling as Mo
 from rare_events.plans.training import score_rows
 from rare_events.workers import ship_package
@@ -235,3 +235,14 @@ def test_boosters_grow_alike_in_tasks_and_in_passes(spark, run):
         assert (whole.ensemble.feature == passed.ensemble.feature).all()
         assert np.allclose(whole.ensemble.threshold, passed.ensemble.threshold)
         assert np.allclose(whole.ensemble.value, passed.ensemble.value)
+
+
+def test_nearest_neighbours_are_exact_across_blocks(spark):
+    rng = np.random.default_rng(8)
+    x = np.vstack([rng.normal(size=(150, 6)) * 1e3, np.repeat(rng.normal(size=(10, 6)), 3, axis=0)])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "_k long, _x array<double>")
+    got = {(r["_k"], r["_nb_rank"]): r["_nb"] for r in nearest_neighbours(rows, 5, block_rows=40).collect()}
+    distance = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(distance, np.inf)
+    for i in range(len(x)):
+        assert np.allclose(distance[i, [got[i, k] for k in range(5)]], np.sort(distance[i])[:5])
