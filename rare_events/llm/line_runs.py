@@ -15,7 +15,8 @@ Defined results: null and empty texts have no lines; blank lines are skipped in
 comparisons and always stay; lines are compared byte by byte; the first occurrence
 is the one with the smallest id, then the smallest line number; rows with a null
 id stay as they are.  Rows that share an id are documents of their own if their texts
-differ; equal ones count as one document and all get its result.
+differ, placed among the others by a hash; equal ones count as one document and all
+get its result.
 
 A line that many documents share would send them all to one task.  Groups with more
 than a thousandth of all positions are at most a thousand, so their names are
@@ -26,7 +27,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rare_events.llm import words
@@ -35,12 +36,17 @@ from rare_events.workers import ship_package
 
 
 MOST_FREQUENT, PARTS = 1000, 64
-DOCUMENT = "struct<id:long,text:long>"
 
 
-def document(id_col: str, text_col: str) -> Column:
-    """What tells documents apart: the id, and a hash of the text."""
-    return F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text"))
+def numbered(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with ``_doc``, which tells documents apart: the id, or a hash of id and text where an id has several texts."""
+    number, text = F.col(id_col).cast("long"), F.xxhash64(text_col)
+    texts = docs.where(F.col(id_col).isNotNull()).select(number.alias("_id"), text.alias("_text")).groupBy("_id")
+    several = texts.agg(F.min("_text").alias("a"), F.max("_text").alias("b")).where("a <> b").select("_id", F.lit(True).alias("_several"))
+    if several.isEmpty():
+        return docs.withColumn("_doc", number)
+    marked = docs.withColumn("_id", number).join(several, "_id", "left")
+    return marked.withColumn("_doc", F.when(F.col("_several"), F.xxhash64("_id", text)).otherwise(F.col("_id"))).drop("_id", "_several")
 
 
 def _lines(min_words: int):
@@ -78,12 +84,12 @@ def _named(rows: DataFrame, keys: list[str], often: int) -> DataFrame:
     return rows.join(groups.select(*keys, "first", F.explode(parts).alias("part")), [*keys, "part"]).drop("part")
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document that loses lines: ``doc`` (its id and the hash of its text) and ``removed`` (line numbers from 0)."""
+def repeated_lines(docs: DataFrame, min_words: int = 50, text_col: str = "text") -> DataFrame:
+    """One row per document of :func:`numbered` that loses lines: ``doc, removed`` (line numbers from 0)."""
     ship_package(docs.sparkSession)
     scratch = Scratch(docs.sparkSession, "line-runs")
-    source = docs.where(F.col(id_col).isNotNull()).select(document(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-    lines = scratch.keep(source.mapInArrow(_lines(min_words), f"doc {DOCUMENT}, i long, line long, a long, b long, ahead long, behind long"), "lines")
+    source = docs.where(F.col("_doc").isNotNull()).select(F.col("_doc").alias("doc"), F.col(text_col).alias("text"))
+    lines = scratch.keep(source.mapInArrow(_lines(min_words), "doc long, i long, line long, a long, b long, ahead long, behind long"), "lines")
     repeated = lines.where("i = 0").groupBy("doc").count().where("count > 1").select("doc")
     if not repeated.isEmpty():
         again = lines.join(repeated, "doc").distinct()
@@ -111,8 +117,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """One row per document: ``doc_id, text`` without later copies of repeated runs, and ``removed``."""
-    removed = repeated_lines(docs, min_words).withColumnRenamed("doc", "_doc")
-    joined = docs.select("doc_id", "text").join(removed, document("doc_id", "text") == F.col("_doc"), "left")
+    docs = numbered(docs.select("doc_id", "text"))
+    joined = docs.join(repeated_lines(docs, min_words).withColumnRenamed("doc", "_doc"), "_doc", "left")
     joined = joined.withColumn("_lines", F.when(F.col("removed").isNotNull(), F.split("text", "\n")))
     numbers = F.array_except(F.sequence(F.lit(0).cast("long"), F.size("_lines").cast("long") - 1), "removed")
     left = F.array_join(F.transform(numbers, lambda i: F.col("_lines")[i.cast("int")]), "\n")

@@ -43,8 +43,11 @@ def test_repeated_ids_and_long_texts(documents):
     long = "\n".join([*map(str, range(50_000)), shared, *map(str, range(50_000, 100_000))])
     docs = documents([shared, "x\ny", long]).unionByName(documents([shared])).unionByName(documents(["other\n" + shared, "x\ny"]))
     got = sorted((r.doc_id, r.text, len(r.removed)) for r in line_runs.drop_repeated_lines(docs).collect())
-    # Of the two texts with id 0, either may hold the first occurrence; equal rows agree.
-    ones = [(text, gone) for i, text, gone in got if i == 0]
-    assert len(got) == 6 and len(ones) == 3 and sorted(gone for _, gone in ones) in ([0, 0, 18], [0, 18, 18])
-    assert [r for r in got if r[0] == 1] == [(1, "x\ny", 0)] * 2
-    assert [r for r in got if r[0] == 2] == [(2, "\n".join(map(str, range(100_000))), 18)]
+    assert len(got) == 6 and [r for r in got if r[0] == 1] == [(1, "x\ny", 0)] * 2
+    # Three different documents hold the run, two of them with id 0: one keeps it, and equal rows agree.
+    numbers = "\n".join(map(str, range(100_000)))
+    kept = {(0, shared), (0, "other\n" + shared), (2, long)}
+    lost = {(0, ""), (0, "other"), (2, numbers)}
+    found = {(i, text) for i, text, _ in got if i != 1}
+    assert len(found) == 3 and len(found & kept) == 1 and len(found & lost) == 2
+    assert all(gone == (0 if (i, text) in kept else 18) for i, text, gone in got if i != 1)
