@@ -46,7 +46,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     days = rows.where("site is not null and day is not null").groupBy("site", "day").agg(F.max_by("full", F.when(F.col("full").isNotNull(), place)).alias("latest"))
     earlier = Window.partitionBy("site").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carried = days.select("site", "day", F.last("latest", ignorenulls=True).over(earlier).alias("carried"))
-    so_far = Window.partitionBy("site", "day").orderBy("captured", "kind", "record_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Records without a URL or time refer to nothing; they are spread so that they don't meet in one task.
+    spread = F.when(F.col("site").isNull() | F.col("day").isNull(), F.pmod(F.xxhash64("record_id"), F.lit(1024)))
+    so_far = Window.partitionBy("site", "day", spread).orderBy("captured", "kind", "record_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     known = F.when(F.col("site").isNotNull() & F.col("day").isNotNull(), F.last("full", ignorenulls=True).over(so_far))
     found = rows.withColumn("today", known).where("kind = 'revisit'").join(carried, ["site", "day"], "left").withColumn("of", F.coalesce("today", "carried"))
 
