@@ -110,13 +110,16 @@ def model_column(name: str) -> str:
 
 
 def build_run(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT, boosting: SecondOrderParams | None = None,
-              rows: DataFrame | None = None) -> TrainingRun:
-    """Split, fit the preprocessing and the forest on train rows, and prepare both parts."""
+              rows: DataFrame | None = None, split: DataFrame | None = None) -> TrainingRun:
+    """Split, fit the preprocessing and the forest on train rows, and prepare both parts.
+
+    ``rows`` are labelled rows to split; ``split`` are rows whose ``split`` column is already drawn.
+    """
     ship_package(spark)
     boosting = boosting or SecondOrderParams(seed=config.seed)
-    if rows is None:
+    if split is None and rows is None:
         split = P.split_rows(spark, data_dir, config)
-    else:
+    elif split is None:
         split = stored(spark, splitting.stratified_split(rows, "label", config.test_size, config.seed), "split")
     train = split.where(F.col("split") == "train")
     feats = features.fit_features(train, config.feature_drop, config.amount_column, config.time_column)
