@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rare_events.functions.columns import outcome_long, outcome_short
 from rare_events.operators import metrics as M
 from rare_events.operators.quantiles import exact_quantile
-from rare_events.session import new_output_dir
+from rare_events.session import new_output_dir, stored
 from rare_events.sources.sinks import write_json_document, write_table
 from rare_events.sources.tables import PARAMS_TYPE, read_table
 
@@ -98,9 +98,9 @@ def count_outcomes(tagged: DataFrame, keys=("run_id",)) -> DataFrame:
 
 def outcome_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rows per run and outcome, largest first; the table is written as CSV."""
-    counts = count_outcomes(tag_outcomes(distinct_scores(spark, data_dir)))
+    counts = stored(spark, count_outcomes(tag_outcomes(distinct_scores(spark, data_dir))), "outcome-counts")
     out = output_dir or new_output_dir(spark, "outcome_counts")
-    write_table(counts, f"{out}/outcome_counts", sort_by=["run_id", "outcome"])
+    write_table(counts, f"{out}/outcome_counts", sort_by=["run_id", F.col("count").desc(), "outcome"])
     return _ordered(counts, "run_id", F.col("count").desc(), "outcome")
 
 
@@ -406,7 +406,7 @@ def model_comparison(
     chosen = _holdout_seed_runs(spark, data_dir, seed)
     scores = distinct_scores(spark, data_dir).join(chosen.select("run_id"), on="run_id", how="left_semi")
     evaluated = M.evaluate(scores).join(chosen, on="run_id", how="inner")
-    table = evaluated.select("model", *METRICS, _model_rank().alias("_order"))
+    table = stored(spark, evaluated.select("model", *METRICS, _model_rank().alias("_order")), "model-comparison")
     out = output_dir or new_output_dir(spark, "model_comparison")
     write_table(table, f"{out}/model_metrics", sort_by=["_order", "model"], drop=["_order"])
     return table.orderBy("_order", "model").drop("_order")
@@ -475,7 +475,7 @@ def metrics_summary_json(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output_dir: str | None = None
 ) -> DataFrame:
     """The nested metrics summary of one seed, written as one JSON document keyed by model."""
-    table = metrics_summary(spark, data_dir, seed)
+    table = stored(spark, metrics_summary(spark, data_dir, seed), "metrics-summary")
     out = output_dir or new_output_dir(spark, "metrics_summary")
     write_json_document(table.drop("_order"), f"{out}/metrics_summary", key="model")
     return table.orderBy("_order", "model").drop("_order")
@@ -511,7 +511,7 @@ def export_run_predictions(spark: SparkSession, data_dir: str, output_dir: str |
         .option("header", True)
         .csv(f"{out}/predictions")
     )
-    return table
+    return spark.read.schema(table.schema).option("header", True).csv(f"{out}/predictions").select(*table.columns)
 
 
 ANOMALY_FLAG_THRESHOLD_SQL = """
@@ -630,7 +630,7 @@ def _cv_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def cv_results_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summary of every logged tuning search; the table is written as CSV."""
-    table = cv_results(*_cv_inputs(spark, data_dir))
+    table = stored(spark, cv_results(*_cv_inputs(spark, data_dir)), "cv-results")
     out = output_dir or new_output_dir(spark, "cv_results")
     write_table(table, f"{out}/cv_results", sort_by=["search_id", "trial"])
     return table
@@ -671,7 +671,7 @@ def best_trials(cv: DataFrame) -> DataFrame:
 
 def best_trial(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Best setting of each logged search; written as one JSON document keyed by search."""
-    table = best_trials(cv_results(*_cv_inputs(spark, data_dir)))
+    table = stored(spark, best_trials(cv_results(*_cv_inputs(spark, data_dir))), "best-trials")
     out = output_dir or new_output_dir(spark, "best_trial")
     write_json_document(table.withColumn("search", F.col("search_id").cast("string")), f"{out}/best_params", key="search")
     return table
@@ -700,7 +700,7 @@ def _multiseed_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiseed_long(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """F1, average precision and error counts per (model, seed) of the holdout runs."""
-    table = _multiseed_long(spark, data_dir)
+    table = stored(spark, _multiseed_long(spark, data_dir), "multiseed")
     out = output_dir or new_output_dir(spark, "multiseed")
     write_table(table, f"{out}/multiseed_variance", sort_by=["seed", "model"])
     return table.orderBy("seed", _model_rank_of("model"))
@@ -727,7 +727,7 @@ def summarise_seeds(long: DataFrame) -> DataFrame:
 
 
 def multiseed_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    table = summarise_seeds(_multiseed_long(spark, data_dir))
+    table = stored(spark, summarise_seeds(_multiseed_long(spark, data_dir)), "multiseed-summary")
     out = output_dir or new_output_dir(spark, "multiseed")
     write_table(table, f"{out}/multiseed_summary", sort_by=["model"])
     return table.orderBy(_model_rank_of("model"))
