@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rare_events.operators import anomaly, classifiers, explain, trees
+from rare_events.operators import anomaly, boosting, classifiers, explain, trees
 from rare_events.operators.boosting import SecondOrderParams, TrainingSet, fit_boosters, fit_second_order
 from rare_events.operators.chain import FittedChain
 from rare_events.operators.linear import fit_newton_logistic
@@ -237,6 +237,28 @@ def test_boosters_grow_alike_in_tasks_and_in_passes(spark, run):
         assert np.allclose(whole.ensemble.value, passed.ensemble.value)
 
 
+def test_joint_histograms_hold_those_of_every_column():
+    rng = np.random.default_rng(5)
+    sizes = [2, 256, 3, 2, 24, 7, 2]
+    bins = np.stack([rng.integers(0, size, 3000) for size in sizes]).astype(np.uint8)
+    node, slopes = rng.integers(0, 4, 3000), (rng.normal(size=3000), rng.random(3000))
+    groups = boosting._bundles(sizes, np.arange(len(sizes)))
+    assert len(groups) < len(sizes) and sorted(sum(groups, [])) == list(range(len(sizes)))
+    joint = np.zeros((2, len(groups), 4 * boosting.BINS))
+    boosting._joint_histograms(bins, node * boosting.BINS, slopes, sizes, groups, joint)
+    for number, group in enumerate(groups):
+        for column, sums in boosting._of_columns(joint[:, number].reshape(2, 4, -1), sizes, group):
+            for side, slope in enumerate(slopes):
+                assert np.allclose(sums[side].ravel(), np.bincount(node * boosting.BINS + bins[column], slope, 4 * boosting.BINS))
+
+
+def test_a_booster_is_grown_only_when_it_is_asked_for(run):
+    alone = replace(run, _models={}, chain=replace(run.chain))
+    model = alone.model("ablation")
+    assert "hybrid" not in alone._models
+    assert np.array_equal(model.ensemble.value, run.model("ablation").ensemble.value)
+
+
 def test_nearest_neighbours_are_exact_across_blocks(spark):
     rng = np.random.default_rng(8)
     x = np.vstack([rng.normal(size=(150, 6)) * 1e3, np.repeat(rng.normal(size=(10, 6)), 3, axis=0)])
