@@ -82,7 +82,8 @@ def _number_drift(counts: DataFrame, totals: DataFrame) -> DataFrame:
     # Level 0 counts a day's values for the day itself, level i those of one half of 2^i days for the other.
     place = F.col("day") - F.lit(first or 0)
     later = F.expr("shiftright(place, greatest(level - 1, 0)) % 2 = 1")
-    dealt = counts.where("number is not null").select(
+    # Dealt by range before they are copied for each level; all that follows stays in the range.
+    dealt = counts.where("number is not null").repartition("range").select(
         "feature", "day", "number", "range", "n", place.alias("place"), F.explode(F.sequence(F.lit(0), F.lit(halvings))).alias("level")
     ).select(
         "feature", "day", "number", "range", "level", F.expr("shiftright(place, level)").alias("span"),
@@ -94,13 +95,13 @@ def _number_drift(counts: DataFrame, totals: DataFrame) -> DataFrame:
     upto = Window.partitionBy(*span, "range").orderBy("number").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     running = dealt.withColumns({
         "upto": F.sum("given").over(upto), "equal": F.sum("given").over(Window.partitionBy(*span, "range", "number"))
-    }).where("asks").join(offsets, [*span, "range"])
+    }).where("asks").join(F.broadcast(offsets), [*span, "range"])  # a row per range and span of days
     at, below = F.col("offset") + F.col("upto"), F.col("offset") + F.col("upto") - F.col("equal")
     here = F.col("level") == 0
-    met = running.groupBy("feature", "day", "number").agg(
+    met = running.groupBy("range", "feature", "day", "number").agg(
         F.sum(F.when(here, at)).alias("at"), F.sum(F.when(here, below)).alias("below"),
         F.sum(F.when(~here, at)).alias("past_at"), F.sum(F.when(~here, below)).alias("past_below"),
-    ).join(totals.where("past_filled > 0"), ["feature", "day"])
+    ).join(F.broadcast(totals.where("past_filled > 0")), ["feature", "day"])
     # Between two values of the day only the earlier share grows, so the widest gap is at a value or just below one.
     gaps = [F.abs(F.col(c) / F.col("filled") - F.col(f"past_{c}") / F.col("past_filled")) for c in ("at", "below")]
     return met.groupBy("feature", "day").agg(F.max(F.greatest(*gaps)).alias("drift"))

@@ -15,6 +15,12 @@ def test_drift_matches_sql(spark, request, folder):
     assert_same_rows(feature_drift_by_day(spark, data_dir), duck(data_dir), FEATURE_DRIFT_BY_DAY_SQL)
 
 
+def test_values_are_shuffled_before_they_are_copied_for_each_level(spark, sf0001, capsys):
+    feature_drift_by_day(spark, sf0001).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
+    assert exchanges and not any("level#" in line and "range#" in line.split("hashpartitioning(")[1].split(")")[0] for line in exchanges)
+
+
 def test_many_days_with_gaps(spark, sf0001, out_dir):
     rows = spark.read.parquet(f"{sf0001}/card_transactions.parquet")
     # Made-up times for the test: 23 days with gaps between them, and days on which a feature is missing.
