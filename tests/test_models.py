@@ -237,6 +237,16 @@ def test_boosters_grow_alike_in_tasks_and_in_passes(spark, run):
         assert np.allclose(whole.ensemble.value, passed.ensemble.value)
 
 
+def test_small_sets_grow_in_tasks_however_many_there_are(spark, monkeypatch):
+    rows = spark.range(400).select(F.col("id").alias("_rid"), F.array(F.col("id") % 17, F.col("id") % 5).cast("array<double>").alias("features"),
+                                   (F.col("id") % 17 > 12).cast("int").alias("label"))
+    monkeypatch.delattr(boosting, "_fit_in_passes")
+    params = SecondOrderParams(n_estimators=2, max_depth=2)
+    # A row takes 26 bytes: one set fits the limit, three together do not.
+    models = fit_boosters([TrainingSet(rows)] * 3, [(i, params) for i in (0, 1, 2, 2)], task_bytes=400 * 26)
+    assert all(np.array_equal(model.ensemble.value, models[0].ensemble.value) for model in models)
+
+
 def test_joint_histograms_hold_those_of_every_column():
     rng = np.random.default_rng(5)
     sizes = [2, 256, 3, 2, 24, 7, 2]
