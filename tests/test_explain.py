@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rare_events.operators import metrics as M
 from rare_events.operators.explain import permutation_importance
+from rare_events.operators.trees import TreeEnsemble
 
 
 def test_only_the_feature_behind_the_label_matters(spark):
@@ -39,3 +40,25 @@ def test_crowded_scores_spread_over_buckets(spark):
     ranks = scores.argsort().argsort() + 1
     p, n = y.sum(), len(y) - y.sum()
     assert got["roc_auc"] == pytest.approx((ranks[labels == 1].sum() - p * (p + 1) / 2) / (p * n), rel=1e-9)
+
+
+def test_rows_reach_the_leaves_of_a_plain_walk():
+    rng = np.random.default_rng(4)
+    # Made-up trees: a long chain, which no table of a few levels holds, and a lone leaf.
+    size = 41
+    feature, left, right = np.full((2, size), -1), np.full((2, size), -1), np.full((2, size), -1)
+    inner = np.arange(0, size - 1, 2)
+    feature[0, inner], left[0, inner], right[0, inner] = rng.integers(0, 3, len(inner)), inner + 1, inner + 2
+    threshold, value = rng.integers(0, 6, (2, size)).astype(float), rng.normal(size=(2, size))
+    ensemble = TreeEnsemble(feature, threshold, left, right, value, np.ones((2, size)), np.zeros((2, size)), np.ones(2), n_features=4)
+    x = rng.integers(0, 7, (500, 4)).astype(float)
+    x[rng.random(x.shape) < 0.1] = np.nan
+
+    def plain(row):
+        node = 0
+        while feature[0, node] >= 0:
+            node = left[0, node] if row[feature[0, node]] <= threshold[0, node] else right[0, node]
+        return value[0, node] + value[1, 0]
+
+    assert np.array_equal(ensemble.margin_numpy(x), [plain(row) for row in x])
+    assert ensemble.margin_numpy(x[:0]).shape == (0,)
