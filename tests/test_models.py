@@ -6,6 +6,7 @@ import itertools
 import math
 import tempfile
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -247,6 +248,22 @@ def test_small_sets_grow_in_tasks_however_many_there_are(spark, monkeypatch):
     assert all(np.array_equal(model.ensemble.value, models[0].ensemble.value) for model in models)
 
 
+@pytest.mark.parametrize("least", [0.0, 1.0, 4.0])
+def test_a_booster_is_the_same_by_plain_sums_and_by_differences(least):
+    rng = np.random.default_rng(7)
+    sizes, n = [256] * 4 + [2, 2, 5], 900
+    bins = np.stack([rng.integers(0, size, n) for size in sizes]).astype(np.uint8)
+    bins[5] = 1 - bins[4]  # both give the same cut
+    label = (bins[0] + rng.integers(0, 99, n) > 250).astype(float)
+    row = SimpleNamespace(data=0, bins=bins.tobytes(), label=label.tobytes(), weight=(1 + 9 * label).tobytes(), key=rng.integers(0, 2**62, n).tobytes(), margins=b"")
+    grown = []
+    for few_rows in (0, n):
+        fit = boosting._Fit(0, 0, 0, len(sizes), SecondOrderParams(n_estimators=25, min_child_weight=least), boosting._Tree(5))
+        boosting._grow(fit, [boosting.Block(row)], sizes, few_rows)
+        grown.append(boosting._nodes(fit.grown))
+    assert np.array_equal(*grown)
+
+
 def test_joint_histograms_hold_those_of_every_column():
     rng = np.random.default_rng(5)
     sizes = [2, 256, 3, 2, 24, 7, 2]
