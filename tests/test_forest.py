@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from rare_events.operators import forest
@@ -83,3 +84,26 @@ def test_trees_have_no_depth_limit(spark):
     model = forest.fit_random_forest(TrainingSet(df), forest.ForestParams(n_estimators=12, min_samples_leaf=1))
     x = np.arange(240.0)[:, None]
     assert max(leaf_shares(model, x, tree)[1] for tree in range(12)) > 30
+
+
+def test_a_task_sums_a_node_once_and_drops_pure_ones():
+    rng = np.random.default_rng(5)
+    params = forest.ForestParams(n_estimators=1)
+    x, y, key = rng.integers(0, 9, (4, 600)).astype(np.uint8), np.arange(600) % 2.0, rng.integers(0, 2**62, 600)
+    y[x[0] > 4] = 0.0
+    parts = [slice(i, i + 100) for i in range(0, 600, 100)]
+    blocks = pd.DataFrame({
+        "data": 0, "bins": [x[:, p].tobytes() for p in parts], "label": [y[p].tobytes() for p in parts],
+        "weight": [np.ones(100).tobytes()] * 6, "key": [key[p].tobytes() for p in parts], "margins": b"",
+    })
+    root = forest._Tree(0, np.ones(2), open={0: (1, 600, 0)})
+    assert len(pd.concat(forest._level_sums([root], params, 50)(iter([blocks])))) == 1
+    # All rows right of this cut are of one class, so the node there is a leaf and none of them moves.
+    left, right = (np.array([int(y[rows].size - y[rows].sum()), int(y[rows].sum()), int(rows.sum())]) for rows in (x[0] <= 4, x[0] > 4))
+    order = list(forest._feature_order(params, 0, 1, 4))
+    root.open[0] = (1, 600, order.index(0) // 2 * 2)
+    forest._split_large(root, {"node": 0, "which": order.index(0) % 2, "cut": 4, "score": 1.0, "totals": left + right, "below": left}, params, 4)
+    assert list(root.open) == [1]
+    assert root.nodes[2] == [-1, 0, -1, -1, 0.0, float(right[0]), 0.0]
+    sent = pd.concat(forest._rows_of_nodes([root], params)(iter([blocks])))
+    assert sent["node"].tolist() == [1]
