@@ -238,6 +238,21 @@ def test_boosters_grow_alike_in_tasks_and_in_passes(spark, run):
         assert np.allclose(whole.ensemble.value, passed.ensemble.value)
 
 
+def test_passes_grow_the_same_trees_however_histograms_are_summed(spark, run):
+    source = run.training_set("hybrid_features")
+    limits = boosting.bin_limits(source.rows, source.features)
+    sizes = [[len(cuts) + 1 for cuts in limits]]
+    blocks = boosting.packed_blocks(0, source, limits).repartition(3).localCheckpoint()
+    grown = []
+    # All levels by shuffles, the upper ones without, and all without.
+    for gathered_bytes in (0, 16 * 3 * sum(sizes[0]), boosting.GATHERED_BYTES):
+        fits = [boosting._Fit(0, 0, 0, len(limits), SecondOrderParams(n_estimators=7, max_depth=4), boosting._Tree(4))]
+        grown.append(boosting._fit_in_passes(blocks, fits, sizes, gathered_bytes)[0][0])
+    for other in grown[1:]:
+        assert all(np.array_equal(grown[0][name], other[name]) for name in ("tree", "node", "split", "feature", "cut"))
+        assert np.allclose(grown[0]["value"], other["value"])
+
+
 def test_small_sets_grow_in_tasks_however_many_there_are(spark, monkeypatch):
     rows = spark.range(400).select(F.col("id").alias("_rid"), F.array(F.col("id") % 17, F.col("id") % 5).cast("array<double>").alias("features"),
                                    (F.col("id") % 17 > 12).cast("int").alias("label"))
