@@ -63,6 +63,22 @@ def test_forest_scores(spark, run):
     assert np.allclose(again.score_numpy(x), run.chain.forest.score_numpy(x))
 
 
+def test_forest_scores_equal_a_walk_row_by_row(run, monkeypatch):
+    forest = run.chain.forest
+    x = np.stack(run.train.select("features").limit(25).toPandas().features.to_numpy())
+    x[3, 0] = np.nan
+    paths = np.zeros(len(x))
+    for row, values in enumerate(np.nan_to_num(x)):
+        for t in range(len(forest.feature)):
+            node = 0
+            while forest.feature[t, node] >= 0:
+                side = forest.left if values[forest.feature[t, node]] <= forest.threshold[t, node] else forest.right
+                node = side[t, node]
+            paths[row] += forest.leaf_path[t, node]
+    monkeypatch.setattr(anomaly, "ROWS_AT_ONCE", 10)
+    assert np.allclose(forest.score_numpy(x), 2.0 ** (-paths / len(forest.feature) / anomaly.average_path_length([forest.m])[0]))
+
+
 def _brute_shap(ens, x, t):
     f, thr, left, right = ens.feature[t], ens.threshold[t], ens.left[t], ens.right[t]
     value, cover = ens.value[t], ens.cover[t]
