@@ -295,6 +295,15 @@ def test_a_booster_is_the_same_by_plain_sums_and_by_differences(least):
     assert np.array_equal(*grown)
 
 
+def test_a_node_of_one_class_is_summed_exactly_for_one_column_only():
+    rng = np.random.default_rng(3)
+    sizes, n = [256, 256, 40, 2], 5000
+    bins = np.stack([rng.integers(0, size, n) for size in sizes]).astype(np.uint8)
+    slopes = boosting._slopes(np.zeros(n), np.zeros(n), np.full(n, 0.1))
+    sums = boosting._sums(bins, np.zeros(n, np.int64), 1, slopes, sizes, np.arange(4))
+    assert boosting._contenders(sums, SecondOrderParams()).sum() == 1
+
+
 def test_joint_histograms_hold_those_of_every_column():
     rng = np.random.default_rng(5)
     sizes = [2, 256, 3, 2, 24, 7, 2]
